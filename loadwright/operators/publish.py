@@ -17,6 +17,8 @@ concurrent readers, which may briefly see the name absent.
 
 from __future__ import annotations
 
+import hashlib
+import re
 from dataclasses import dataclass, field
 from typing import Sequence
 
@@ -33,31 +35,50 @@ class PublishResult:
     checks: list[CheckResult] = field(default_factory=list)
 
 
+def catalog_name(name: str) -> str:
+    """A session-catalog-safe table name for ``name``.
+
+    The catalog accepts only letters, digits and '_'; any other character is
+    replaced by '_' and a short hash of the original keeps names distinct.
+    """
+    safe = re.sub(r"[^0-9A-Za-z_]", "_", name)
+    if safe == name:
+        return name
+    return f"{safe}_{hashlib.sha1(name.encode('utf-8')).hexdigest()[:8]}"
+
+
 def _split(name: str) -> tuple[str | None, str]:
-    if "." in name:
-        db, table = name.rsplit(".", 1)
+    plain = name.replace("`", "")
+    if "." in plain:
+        db, table = plain.split(".", 1)
         return db, table
-    return None, name
+    return None, plain
+
+
+def quoted(name: str) -> str:
+    """``db.table`` with each part back-quoted (names may be any Unicode)."""
+    db, table = _split(name)
+    return f"`{db}`.`{table}`" if db else f"`{table}`"
 
 
 def sibling(name: str, tag: str) -> str:
     """A new table name next to ``name``: same database, unique suffix."""
     db, table = _split(name)
-    fresh = f"{table}__{tag}_{unique_suffix()}"
-    return f"{db}.{fresh}" if db else fresh
+    fresh = f"`{table}__{tag}_{unique_suffix()}`"
+    return f"`{db}`.{fresh}" if db else fresh
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
 
 
 def rename_table(spark: SparkSession, source: str, target: str) -> None:
-    spark.sql(f"ALTER TABLE {source} RENAME TO {target}")
+    spark.sql(f"ALTER TABLE {quoted(source)} RENAME TO {quoted(target)}")
 
 
 def swap_in(spark: SparkSession, stage: str, target: str) -> None:
     """Replace ``target`` by ``stage`` as a whole (stage name disappears)."""
-    if not spark.catalog.tableExists(target):
+    if not spark.catalog.tableExists(quoted(target)):
         rename_table(spark, stage, target)
         return
     backup = sibling(target, "backup")
@@ -84,8 +105,8 @@ def publish(spark: SparkSession, next_state: DataFrame, target: str,
         writer = next_state.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(stage)
-        staged = spark.table(stage)
+        writer.saveAsTable(quoted(stage))
+        staged = spark.table(quoted(stage))
         rows = staged.count()
         if forbid_empty and rows == 0:
             raise EmptyResult(f"{target}: the new table has no rows")
@@ -112,7 +133,7 @@ class Workspace:
                   f"LOCATION '{location}'")
 
     def table(self, name: str) -> str:
-        return f"{self.name}.{name}"
+        return quoted(f"{self.name}.{catalog_name(name)}")
 
     def create(self, name: str, df: DataFrame) -> str:
         """Create table ``name`` holding ``df`` (replacing nothing)."""

@@ -106,3 +106,8 @@ def test_nps_formula_goldens(spark):
                   d(2023, 1, 4): None, d(2023, 1, 5): -0.5, d(2023, 1, 6): -1.0, None: 1.0}
     assert a7 == {d(2023, 1, 1): 0.25, d(2023, 1, 2): 0.5, d(2023, 1, 3): None,
                   d(2023, 1, 4): None, d(2023, 1, 5): 0.0, d(2023, 1, 6): -1.0, None: 1.0}
+
+
+def test_declared_summary_matches_upsert(spark, sf001):
+    from loadwright.plans.summary import summary_from_spec
+    assert_matches_sql(summary_from_spec(spark, sf001), P.NPS_DAILY_UPSERT_SQL, sf001)

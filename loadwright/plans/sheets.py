@@ -18,6 +18,8 @@ end in '%' reach Python, for the shortest round-trip decimal text.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from ..functions.cleaning import is_bad_percent, percent_to_fraction, strip_curr
 from ..operators.loads import full_refresh
 from ..operators.numbering import number_within_groups
 from ..operators.publish import Workspace
-from ..session import unique_suffix, work_path
+from ..session import checkpoint_root, unique_suffix, work_path
 from ..sources.tables import read_table
 
 
@@ -58,9 +60,15 @@ def _cleaned_cell(cell: Column, remove_dollar_comma: Column) -> Column:
     return F.when(remove_dollar_comma == 1, strip_currency(cell)).otherwise(cell)
 
 
-def tab_verdicts(targets: DataFrame, grid: DataFrame) -> tuple[DataFrame, DataFrame]:
+def tab_verdicts(targets: DataFrame, grid: DataFrame,
+                 materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """(verdicts, kept): one row per distinct target with its header and
-    rejection reason; and the kept data rows of every listed tab."""
+    rejection reason; and the kept data rows of every listed tab.
+
+    With ``materialize`` the kept rows are checkpointed (written once to the
+    shared checkpoint folder), because the load reads them twice: for the
+    percent check and for the cells it publishes.
+    """
     rows = resolve_tabs(targets, grid)
     facts = (rows.groupBy("target_table")
              .agg(F.max("row_no").alias("last_row"),
@@ -69,6 +77,9 @@ def tab_verdicts(targets: DataFrame, grid: DataFrame) -> tuple[DataFrame, DataFr
     kept = (rows.join(facts.select("target_table", "header"), "target_table")
             .where((F.col("row_no") > F.col("header_line"))
                    & ~F.coalesce(F.col("cells") == F.col("header"), F.lit(False))))
+    if materialize:
+        checkpoint_root(kept.sparkSession)
+        kept = kept.checkpoint(eager=True)
     bad_pct = (kept.where(F.col("rate_to_float") == 1)
                .select("target_table", F.exists(
                    "cells", lambda c: is_bad_percent(
@@ -90,10 +101,9 @@ def sheet_tab_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("target_table", "sheet", "tab", "reason"))
 
 
-def loaded_cells(targets: DataFrame, grid: DataFrame) -> DataFrame:
+def loaded_cells_from(verdicts: DataFrame, kept: DataFrame) -> DataFrame:
     """(target_table, row_no, pos, column_name, value) of every accepted tab."""
-    v, kept = tab_verdicts(targets, grid)
-    ok = v.where(F.col("reason").isNull()).select("target_table")
+    ok = verdicts.where(F.col("reason").isNull()).select("target_table")
     cells = (kept.join(ok, "target_table", "left_semi")
              .select("target_table", "row_no", "remove_dollar_comma", "rate_to_float",
                      "header", F.posexplode("cells").alias("pos", "cell")))
@@ -110,6 +120,10 @@ def loaded_cells(targets: DataFrame, grid: DataFrame) -> DataFrame:
             .select("target_table", "row_no", "pos", "column_name", "value"))
 
 
+def loaded_cells(targets: DataFrame, grid: DataFrame) -> DataFrame:
+    return loaded_cells_from(*tab_verdicts(targets, grid))
+
+
 def sheet_tab_load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_cells(_targets(spark, data_dir), _grid(spark, data_dir)).select(
         "target_table", "row_no", "column_name", "value")
@@ -128,26 +142,34 @@ def csv_line(cells: Column) -> Column:
     return F.array_join(F.transform(cells, csv_field), ",")
 
 
-def csv_lines(targets: DataFrame, grid: DataFrame) -> DataFrame:
+def csv_lines_from(verdicts: DataFrame, cells: DataFrame) -> DataFrame:
     """(target_table, line_no, line): header line 0, then kept rows in
     row_no order, cleaned like the load."""
-    cells = loaded_cells(targets, grid)
     rows = (cells.groupBy("target_table", "row_no")
             .agg(F.array_sort(F.collect_list(F.struct("pos", "value"))).alias("f"))
             .select("target_table", "row_no",
                     csv_line(F.transform("f", lambda x: x["value"])).alias("line")))
     numbered = number_within_groups(rows, "target_table", "row_no", out="line_no")
-    v, _ = tab_verdicts(targets, grid)
-    headers = (v.where(F.col("reason").isNull())
+    headers = (verdicts.where(F.col("reason").isNull())
                .select("target_table", F.lit(0).cast("long").alias("line_no"),
                        csv_line(F.col("header")).alias("line")))
     return headers.unionByName(numbered.select("target_table",
                                                F.col("line_no").cast("long"), "line"))
 
 
+def csv_lines(targets: DataFrame, grid: DataFrame) -> DataFrame:
+    verdicts, kept = tab_verdicts(targets, grid)
+    return csv_lines_from(verdicts, loaded_cells_from(verdicts, kept))
+
+
 def sheet_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every accepted tab as CSV text lines, staged under schema-table keys."""
-    lines = csv_lines(_targets(spark, data_dir), _grid(spark, data_dir))
+    """Every accepted tab as CSV text lines, staged under schema-table keys.
+
+    The lines are checkpointed once, then both staged and returned, so the
+    tabs are not processed twice.
+    """
+    checkpoint_root(spark)
+    lines = csv_lines(_targets(spark, data_dir), _grid(spark, data_dir)).checkpoint(eager=True)
     root = work_path(spark, "staged", f"sheets-{unique_suffix()}")
     stage_csv_lines(lines, root, schema="sheets")
     return lines
@@ -164,30 +186,38 @@ def stage_csv_lines(lines: DataFrame, root: str, schema: str) -> str:
 
 
 def load_tabs(spark: SparkSession, targets: DataFrame, grid: DataFrame,
-              workspace: Workspace, schema: str = "sheets") -> list[str]:
+              workspace: Workspace, schema: str = "sheets",
+              parallel_loads: int = 8) -> tuple[list[str], DataFrame]:
     """Stage every accepted tab as CSV with a header line, then replace each
     target table from its staged object. Rejected tabs leave their targets
-    unchanged and do not stop the others. Returns the tables replaced."""
-    lines = csv_lines(targets, grid)
+    unchanged and do not stop the others.
+
+    Returns the tables replaced and the loaded cells. The per-target
+    replacements are independent Spark jobs submitted concurrently.
+    """
+    verdicts, kept = tab_verdicts(targets, grid, materialize=True)
+    cells = loaded_cells_from(verdicts, kept).checkpoint(eager=True)
     root = work_path(spark, "staged", f"{schema}-{unique_suffix()}")
-    stage_csv_lines(lines, root, schema)
-    v, _ = tab_verdicts(targets, grid)
+    stage_csv_lines(csv_lines_from(verdicts, cells), root, schema)
     accepted = [r.target_table for r in
-                v.where(F.col("reason").isNull()).select("target_table").collect()]
-    done = []
-    for table in accepted:
+                verdicts.where(F.col("reason").isNull()).select("target_table").collect()]
+
+    def replace(table: str) -> str:
         staged = (spark.read.option("header", True).option("multiLine", True)
                   .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0000")
                   .option("emptyValue", "")
                   .csv(f"{root}/key={schema}-{table}"))
         full_refresh(spark, staged, workspace.table(table))
-        done.append(table)
-    return done
+        return table
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        done = list(pool.map(replace, accepted))
+    return done, cells
 
 
 def sheet_tab_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every listed tab into its own table; returns the loaded cells."""
     ws = Workspace(spark)
-    load_tabs(spark, _targets(spark, data_dir), _grid(spark, data_dir), ws)
-    return sheet_tab_load_rows(spark, data_dir)
+    _, cells = load_tabs(spark, _targets(spark, data_dir), _grid(spark, data_dir), ws)
+    return cells.select("target_table", "row_no", "column_name", "value")

@@ -98,7 +98,7 @@ def test_grid_golden(spark):
 
 def test_load_tabs_publishes_each_target(spark, sf001):
     ws = Workspace(spark)
-    done = SH.load_tabs(spark, SH._targets(spark, sf001), SH._grid(spark, sf001), ws)
+    done, _ = SH.load_tabs(spark, SH._targets(spark, sf001), SH._grid(spark, sf001), ws)
     assert done
     cells = SH.sheet_tab_load_rows(spark, sf001)
     for table in done:

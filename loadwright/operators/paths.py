@@ -50,29 +50,33 @@ def _touch_order(ts: str, sessionid: str, channel: str):
 
 
 def neighbour_pairs(joined: DataFrame, user: str = "userid", ts: str = "ts",
-                    sessionid: str = "sessionid", channel: str = "channel"
-                    ) -> DataFrame:
+                    sessionid: str = "sessionid", channel: str = "channel",
+                    value: str | None = None) -> DataFrame:
     """Every pair of consecutive touches: (user, from_channel, to_channel).
 
+    Touches are ordered by (ts, sessionid, channel); the pair holds the
+    ``value`` column of the two touches (the channel itself by default).
     Pairs inside a bucket come from ``lead`` over (user, bucket); pairs that
     straddle two buckets join the last touch of one bucket with the first
     touch of the next non-empty bucket of the same user.
     """
-    b = with_buckets(joined.select(user, ts, sessionid, channel), ts, sessionid)
+    value = value or channel
+    cols = [user, ts, sessionid, channel] + ([value] if value != channel else [])
+    b = with_buckets(joined.select(*cols), ts, sessionid)
     w = Window.partitionBy(user, *BUCKET_COLS).orderBy(*_touch_order(ts, sessionid, channel))
     marked = b.select(
-        user, *BUCKET_COLS, channel,
-        F.lead(channel).over(w).alias("_next"),
+        user, *BUCKET_COLS, F.col(value).alias("_v"),
+        F.lead(value).over(w).alias("_next"),
         F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
         F.lag(F.lit(1)).over(w).isNull().alias("_is_first"))
     inner = (marked.where(~F.col("_is_last"))
-             .select(user, F.col(channel).alias("from_channel"),
+             .select(user, F.col("_v").alias("from_channel"),
                      F.col("_next").alias("to_channel")))
     ends = (marked.where(F.col("_is_last") | F.col("_is_first"))
             .groupBy(user, *BUCKET_COLS)
-            .agg(F.max(F.when(F.col("_is_first"), F.struct(F.col(channel).alias("c"))))
+            .agg(F.max(F.when(F.col("_is_first"), F.struct(F.col("_v").alias("c"))))
                  .alias("_first"),
-                 F.max(F.when(F.col("_is_last"), F.struct(F.col(channel).alias("c"))))
+                 F.max(F.when(F.col("_is_last"), F.struct(F.col("_v").alias("c"))))
                  .alias("_last")))
     wu = Window.partitionBy(user).orderBy(*_bucket_order())
     across = (ends.select(user, F.col("_last.c").alias("from_channel"),

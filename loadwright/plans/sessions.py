@@ -54,15 +54,19 @@ _JOINED_SQL = """joined AS (
 _ORDER_SQL = "ts ASC NULLS LAST, sessionid ASC, channel ASC NULLS LAST"
 
 
-def first_last_touch(joined: DataFrame) -> DataFrame:
-    """(userid, first_channel, last_channel, first_ts, touches)."""
-    k = touch_key()
+def first_last_touch(joined: DataFrame, value: str = "channel") -> DataFrame:
+    """(userid, first_channel, last_channel, first_ts, touches).
+
+    The first and last touch are the smallest and greatest touch-order keys;
+    ``value`` names the column reported for them (the channel by default).
+    """
+    k = F.struct(touch_key().alias("k"), F.col(value).alias("v"))
     return (joined.groupBy("userid")
             .agg(F.min(k).alias("_first"), F.max(k).alias("_last"),
                  F.count(F.lit(1)).alias("touches"))
-            .select("userid", F.col("_first.v2").alias("first_channel"),
-                    F.col("_last.v2").alias("last_channel"),
-                    F.col("_first.v0").alias("first_ts"), "touches"))
+            .select("userid", F.col("_first.v").alias("first_channel"),
+                    F.col("_last.v").alias("last_channel"),
+                    F.col("_first.k.v0").alias("first_ts"), "touches"))
 
 
 def channel_summary(joined: DataFrame) -> DataFrame:

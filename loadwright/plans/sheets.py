@@ -221,3 +221,81 @@ def sheet_tab_load(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark)
     _, cells = load_tabs(spark, _targets(spark, data_dir), _grid(spark, data_dir), ws)
     return cells.select("target_table", "row_no", "column_name", "value")
+
+
+# --------------------------------------------------------------------------
+# Typed loads: every value cast to the target column's declared type
+
+#: Column types a declaration may use.
+DECLARABLE_TYPES = ("STRING", "BIGINT", "INT", "DOUBLE", "DATE", "TIMESTAMP_NTZ", "BOOLEAN")
+
+REPORT_COLUMNS = ("target_table", "status", "rows", "bad_values", "first_bad_row",
+                  "first_bad_column")
+
+
+def value_fits(value: Column, data_type: Column) -> Column:
+    """True when ``value`` is empty (loads as NULL) or casts to ``data_type``."""
+    fits = F.lit(False)
+    for t in DECLARABLE_TYPES:
+        fits = F.when(F.upper(data_type) == t, value.try_cast(t).isNotNull()).otherwise(fits)
+    return (value == "") | fits
+
+
+def typed_cells(cells: DataFrame, declared: DataFrame) -> DataFrame:
+    """Cells with their declared type (STRING when undeclared) and fit flag."""
+    d = declared.select("target_table", "column_name", F.upper("data_type").alias("data_type"))
+    x = cells.join(d, ["target_table", "column_name"], "left").withColumn(
+        "data_type", F.coalesce(F.col("data_type"), F.lit("STRING")))
+    return x.withColumn("fits", value_fits(F.col("value"), F.col("data_type")))
+
+
+def typed_load_report(verdicts: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per listed tab: loaded, refused for a bad value, or rejected."""
+    per = (typed.groupBy("target_table")
+           .agg(F.countDistinct("row_no").alias("rows"),
+                F.count_if(~F.col("fits")).alias("bad_values"),
+                F.min(F.when(~F.col("fits"), F.struct("row_no", "pos", "column_name")))
+                .alias("first_bad")))
+    x = verdicts.select("target_table", "reason").join(per, "target_table", "left")
+    status = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(F.coalesce(F.col("bad_values"), F.lit(0)) > 0, F.lit("bad_value"))
+              .otherwise(F.lit("loaded")))
+    return x.select("target_table", status.alias("status"),
+                    F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+                    F.coalesce(F.col("bad_values"), F.lit(0)).alias("bad_values"),
+                    F.col("first_bad.row_no").alias("first_bad_row"),
+                    F.col("first_bad.column_name").alias("first_bad_column"))
+
+
+def load_tabs_typed(spark: SparkSession, targets: DataFrame, grid: DataFrame,
+                    declared: DataFrame, workspace: Workspace,
+                    parallel_loads: int = 8) -> DataFrame:
+    """Load every accepted tab with each value cast to its declared type.
+
+    ``declared`` holds (target_table, column_name, data_type). A tab with a
+    value that does not fit its column's type is refused as a whole and its
+    target keeps its rows; the others are replaced. Returns the load report.
+    """
+    verdicts, kept = tab_verdicts(targets, grid, materialize=True)
+    typed = typed_cells(loaded_cells_from(verdicts, kept), declared).checkpoint(eager=True)
+    report = typed_load_report(verdicts, typed).checkpoint(eager=True)
+    loadable = (report.where(F.col("status") == "loaded").select("target_table")
+                .join(verdicts.select("target_table", "header"), "target_table").collect())
+    types = typed.select("target_table", "column_name", "data_type").distinct()
+
+    def replace(row) -> str:
+        table, header = row.target_table, list(row.header)
+        col_types = {r.column_name: r.data_type for r in
+                     types.where(F.col("target_table") == table).collect()}
+        mine = typed.where(F.col("target_table") == table)
+        wide = (mine.groupBy("row_no").pivot("column_name", header)
+                .agg(F.first("value")))
+        out = wide.select(*[
+            F.when(F.col(f"`{h}`") != "", F.col(f"`{h}`"))
+            .cast(col_types.get(h, "STRING")).alias(h) for h in header])
+        full_refresh(spark, out, workspace.table(table))
+        return table
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        list(pool.map(replace, loadable))
+    return report.select(*REPORT_COLUMNS)

@@ -105,3 +105,24 @@ def test_load_tabs_publishes_each_target(spark, sf001):
         want = cells.where(cells.target_table == table)
         rows = want.select("row_no").distinct().count()
         assert spark.table(ws.table(table)).count() == rows
+
+
+def test_typed_load_refuses_tab_with_bad_value(spark):
+    grid = spark.createDataFrame([
+        ("s", "a", 0, 1, ["item", "qty"]), ("s", "a", 0, 2, ["bolt", "3"]),
+        ("s", "a", 0, 3, ["nut", ""]),
+        ("s", "b", 1, 1, ["item", "qty"]), ("s", "b", 1, 2, ["bolt", "three"])],
+        "sheet string, tab string, tab_index int, row_no bigint, cells array<string>")
+    targets = spark.createDataFrame([("s", "a", "ta", 1, 0, 0), ("s", "b", "tb", 1, 0, 0)],
+                                    "sheet string, tab string, target_table string, "
+                                    "header_line int, remove_dollar_comma int, rate_to_float int")
+    declared = spark.createDataFrame([("ta", "qty", "BIGINT"), ("tb", "qty", "BIGINT")],
+                                     "target_table string, column_name string, data_type string")
+    ws = Workspace(spark)
+    rep = {r.target_table: r for r in SH.load_tabs_typed(spark, targets, grid, declared, ws).collect()}
+    assert rep["ta"].status == "loaded" and rep["tb"].status == "bad_value"
+    assert (rep["tb"].first_bad_row, rep["tb"].first_bad_column) == (2, "qty")
+    table = spark.table(ws.table("ta"))
+    assert dict(table.dtypes) == {"item": "string", "qty": "bigint"}
+    assert_bags_equal([tuple(r) for r in table.collect()], [("bolt", 3), ("nut", None)])
+    assert not spark.catalog.tableExists(ws.table("tb"))

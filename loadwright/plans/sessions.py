@@ -483,3 +483,52 @@ SELECT CASE WHEN first_seen IS NULL THEN 'no_sessions'
          / NULLIF(COUNT(score), 0) AS nps
 FROM x GROUP BY 1
 """
+
+
+# --------------------------------------------------------------------------
+# Data-quality and merged-label views
+
+def session_channel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions logged with more than one channel value (NULL counts as a
+    value), which make a session's channel ambiguous."""
+    return (_usc(spark, data_dir).groupBy("sessionid")
+            .agg(F.count_distinct(F.coalesce(F.col("channel"), F.lit("\u0000")))
+                 .cast("int").alias("n_channels"),
+                 F.array_sort(F.collect_set("channel")).alias("channels"),
+                 F.max(F.col("channel").isNull()).alias("has_null"),
+                 F.countDistinct("userid").alias("users"),
+                 F.count(F.lit(1)).alias("rows"))
+            .where(F.col("n_channels") >= 2))
+
+
+SESSION_CHANNEL_CONFLICTS_SQL = """
+SELECT sessionid, CAST(COUNT(DISTINCT coalesce(channel, chr(0))) AS INTEGER) AS n_channels,
+       list_sort(list_distinct(list(channel) FILTER (WHERE channel IS NOT NULL))) AS channels,
+       bool_or(channel IS NULL) AS has_null, COUNT(DISTINCT userid) AS users, COUNT(*) AS rows
+FROM user_session_channel GROUP BY sessionid
+HAVING COUNT(DISTINCT coalesce(channel, chr(0))) >= 2
+"""
+
+
+def channel_clean_touch_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First- and last-touch users per clean channel label.
+
+    The touch order uses the raw values; only the reported first and last
+    channels are mapped to their clean label, so spelling variants of one
+    channel are counted together. The label mapping is computed once per
+    distinct raw value.
+    """
+    usc = _usc(spark, data_dir)
+    labels = (usc.select(F.col("channel").alias("raw")).distinct()
+              .select("raw", clean_channel_label(F.col("raw")).alias("clean")))
+    s = channel_summary(joined_sessions(usc, _st(spark, data_dir)))
+    votes = (s.select(F.col("first_channel").alias("raw"), F.lit(1).alias("f"),
+                      F.lit(0).alias("l"))
+             .unionByName(s.select(F.col("last_channel").alias("raw"), F.lit(0).alias("f"),
+                                   F.lit(1).alias("l"))))
+    per_raw = votes.groupBy("raw").agg(F.sum("f").alias("f"), F.sum("l").alias("l"))
+    x = per_raw.join(labels, per_raw.raw.eqNullSafe(labels.raw), "left")
+    return (x.groupBy("clean")
+            .agg(F.sum("f").cast("long").alias("first_touch_users"),
+                 F.sum("l").cast("long").alias("last_touch_users"),
+                 F.count(F.lit(1)).alias("spellings")))

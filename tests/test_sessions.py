@@ -141,3 +141,24 @@ def test_rebuild_refuses_empty_and_keeps_old(spark):
     assert sorted(tuple(r) for r in spark.table(target).collect()) == before
     assert [t.name for t in spark.catalog.listTables(ws.name) if not t.isTemporary] == \
         ["channel_summary"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_session_channel_conflicts_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_matches_sql(S.session_channel_conflicts(spark, d), S.SESSION_CHANNEL_CONFLICTS_SQL, d)
+
+
+def test_channel_clean_touch_users_brute_force(spark, odd_dir):
+    from collections import Counter
+    touch = {r.channel: (r.first_touch_users, r.last_touch_users)
+             for r in S.channel_touch_users(spark, odd_dir).collect()}
+    f, l, n = Counter(), Counter(), Counter()
+    for raw, (a, b) in touch.items():
+        c = clean_label_text(raw)
+        f[c] += a
+        l[c] += b
+        n[c] += 1
+    got = {r.clean: (r.first_touch_users, r.last_touch_users, r.spellings)
+           for r in S.channel_clean_touch_users(spark, odd_dir).collect()}
+    assert got == {c: (f[c], l[c], n[c]) for c in f}

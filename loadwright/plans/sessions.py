@@ -490,15 +490,21 @@ FROM x GROUP BY 1
 
 def session_channel_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions logged with more than one channel value (NULL counts as a
-    value), which make a session's channel ambiguous."""
-    return (_usc(spark, data_dir).groupBy("sessionid")
-            .agg(F.count_distinct(F.coalesce(F.col("channel"), F.lit("\u0000")))
-                 .cast("int").alias("n_channels"),
-                 F.array_sort(F.collect_set("channel")).alias("channels"),
-                 F.max(F.col("channel").isNull()).alias("has_null"),
-                 F.countDistinct("userid").alias("users"),
-                 F.count(F.lit(1)).alias("rows"))
-            .where(F.col("n_channels") >= 2))
+    value), which make a session's channel ambiguous.
+
+    A session has a handful of rows, so distinct values are counted as set
+    sizes in one hash aggregate (no row duplication for several distincts).
+    """
+    no_channel = F.lit("\u0000")
+    per = (_usc(spark, data_dir).groupBy("sessionid")
+           .agg(F.collect_set(F.coalesce(F.col("channel"), no_channel)).alias("_values"),
+                F.collect_set("userid").alias("_users"),
+                F.count(F.lit(1)).alias("rows")))
+    return (per.where(F.size("_values") >= 2)
+            .select("sessionid", F.size("_values").alias("n_channels"),
+                    F.array_sort(F.array_remove("_values", no_channel)).alias("channels"),
+                    F.array_contains("_values", no_channel).alias("has_null"),
+                    F.size("_users").cast("long").alias("users"), "rows"))
 
 
 SESSION_CHANNEL_CONFLICTS_SQL = """

@@ -86,26 +86,49 @@ def neighbour_pairs(joined: DataFrame, user: str = "userid", ts: str = "ts",
     return inner.unionByName(across)
 
 
-def ordered_paths(joined: DataFrame, user: str = "userid", ts: str = "ts",
-                  sessionid: str = "sessionid", channel: str = "channel"
-                  ) -> DataFrame:
-    """(user, path): each user's channels in touch order, as one array.
-
-    The path of a user is inherently one value, so its size is that user's
-    touch count; each bucket is sorted in its own task first and the per-user
-    step only concatenates sorted bucket arrays.
-    """
+def _sorted_bucket_touches(joined: DataFrame, user: str, ts: str, sessionid: str,
+                           channel: str) -> DataFrame:
+    """(user, _bk, _chs): each (user, bucket)'s channels in touch order, with a
+    struct ``_bk`` that compares in bucket order."""
     b = with_buckets(joined.select(user, ts, sessionid, channel), ts, sessionid)
     per_bucket = (b.groupBy(user, *BUCKET_COLS)
                   .agg(F.array_sort(F.collect_list(F.struct(
                       touch_key(ts, sessionid, channel).alias("k"),
                       F.col(channel).alias("c")))).alias("_touches")))
-    per_bucket = per_bucket.select(
+    return per_bucket.select(
         user, F.struct(F.col("_b_untimed"), F.col("_b_hour").isNull(),
                        F.col("_b_hour"), F.col("_b_prefix").isNull(),
                        F.col("_b_prefix")).alias("_bk"),
         F.transform("_touches", lambda t: t["c"]).alias("_chs"))
+
+
+def ordered_paths(joined: DataFrame, user: str = "userid", ts: str = "ts",
+                  sessionid: str = "sessionid", channel: str = "channel"
+                  ) -> DataFrame:
+    """(user, path): each user's channels in touch order, as one array.
+
+    The path of a user is inherently one value, so its size is that user's
+    touch count; each bucket is sorted in its own task first and the per-user
+    step only concatenates sorted bucket arrays.
+    """
+    per_bucket = _sorted_bucket_touches(joined, user, ts, sessionid, channel)
     return (per_bucket.groupBy(user)
             .agg(F.array_sort(F.collect_list(F.struct("_bk", "_chs"))).alias("_parts"))
             .select(user, F.flatten(F.transform("_parts", lambda p: p["_chs"]))
                     .alias("path")))
+
+
+def ordered_path_chunks(joined: DataFrame, user: str = "userid", ts: str = "ts",
+                        sessionid: str = "sessionid", channel: str = "channel"
+                        ) -> DataFrame:
+    """(user, chunk_no, path): each user's path cut into consecutive chunks.
+
+    A chunk is one bucket's touches in order; ``chunk_no`` (0-based) numbers
+    a user's non-empty buckets in touch order, so concatenating the chunks by
+    ``chunk_no`` gives the user's whole path. No value holds more than one
+    bucket, and the per-user numbering sees one small row per bucket.
+    """
+    per_bucket = _sorted_bucket_touches(joined, user, ts, sessionid, channel)
+    w = Window.partitionBy(user).orderBy("_bk")
+    return per_bucket.select(user, (F.row_number().over(w) - 1).cast("int").alias("chunk_no"),
+                             F.col("_chs").alias("path"))

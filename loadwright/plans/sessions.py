@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions import nps as N
 from ..functions.cleaning import clean_channel_label
 from ..operators.loads import rebuild_and_swap
-from ..operators.paths import neighbour_pairs, ordered_paths, touch_key
+from ..operators.paths import neighbour_pairs, ordered_path_chunks, ordered_paths, touch_key
 from ..operators.publish import Workspace
 from ..sources.tables import read_table
 
@@ -134,6 +134,18 @@ def user_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         .alias("distinct_channels"))
 
 
+def user_channel_path_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's touch path as consecutive chunks of bounded size.
+
+    Same order and content as ``user_channel_paths``; a chunk holds one
+    hour's touches (untimed touches are chunked by sessionid prefix), so a
+    user with a very long history is spread over many rows.
+    """
+    chunks = ordered_path_chunks(_joined(spark, data_dir))
+    return chunks.select("userid", "chunk_no", "path",
+                         F.size("path").cast("long").alias("touches"))
+
+
 USER_CHANNEL_PATHS_SQL = f"""WITH {_JOINED_SQL}
 SELECT userid, list(channel ORDER BY {_ORDER_SQL}) AS path, COUNT(*) AS touches,
        CAST(COUNT(DISTINCT channel) AS INTEGER) AS distinct_channels

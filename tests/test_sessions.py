@@ -162,3 +162,18 @@ def test_channel_clean_touch_users_brute_force(spark, odd_dir):
     got = {r.clean: (r.first_touch_users, r.last_touch_users, r.spellings)
            for r in S.channel_clean_touch_users(spark, odd_dir).collect()}
     assert got == {c: (f[c], l[c], n[c]) for c in f}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_path_chunks_concatenate_to_paths(spark, request, which):
+    d = request.getfixturevalue(which)
+    whole = {r.userid: list(r.path) for r in S.user_channel_paths(spark, d).collect()}
+    chunks = {}
+    for r in S.user_channel_path_chunks(spark, d).collect():
+        assert r.touches == len(r.path) > 0
+        chunks.setdefault(r.userid, []).append((r.chunk_no, list(r.path)))
+    assert set(chunks) == set(whole)
+    for user, parts in chunks.items():
+        parts.sort()
+        assert [n for n, _ in parts] == list(range(len(parts)))
+        assert [c for _, p in parts for c in p] == whole[user]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..operators.loads import full_refresh
 from ..operators.publish import Workspace
+from ..session import checkpoint_root
 from ..sources.tables import read_table
 from ..sources.text import bad_line_numbers, data_lines
 
@@ -196,8 +197,10 @@ def out_of_fold_predictions(names: DataFrame, alpha: float = 1.0) -> DataFrame:
     is_m = (F.col("label") == "M").cast("long")
     feats = names.select("name", "label", "fold",
                          F.explode(F.array_distinct(name_features(F.col("name")))).alias("feat"))
+    # per-fold feature counts feed four aggregates; they are small, write them once
     in_fold = (feats.groupBy("fold", "feat")
-               .agg(F.sum(is_f).alias("ff"), F.sum(is_m).alias("fm")))
+               .agg(F.sum(is_f).alias("ff"), F.sum(is_m).alias("fm"))
+               .checkpoint(eager=True))
     overall = (in_fold.groupBy("feat")
                .agg(F.sum("ff").alias("tf"), F.sum("fm").alias("tm")))
     vocab = overall.count()
@@ -226,5 +229,7 @@ def out_of_fold_predictions(names: DataFrame, alpha: float = 1.0) -> DataFrame:
 
 def gender_from_name_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold gender predictions for every labelled name in the lookup."""
-    names = labelled_names(lookup_rows(_files(spark, data_dir)))
+    checkpoint_root(spark)
+    # the labelled names are read by every training and scoring step
+    names = labelled_names(lookup_rows(_files(spark, data_dir))).checkpoint(eager=True)
     return out_of_fold_predictions(names)

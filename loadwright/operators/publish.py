@@ -141,6 +141,15 @@ class Workspace:
         df.write.format("parquet").mode("errorifexists").saveAsTable(full)
         return full
 
+    def attach(self, name: str, path: str) -> str:
+        """Register the Parquet data at ``path`` as table ``name`` without
+        copying it. The table is external: a load that replaces it publishes
+        a new managed table under the name, and dropping the old entry never
+        deletes the files at ``path``."""
+        full = self.table(name)
+        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        return full
+
     def create_empty(self, name: str, ddl: str) -> str:
         full = self.table(name)
         self.spark.sql(f"CREATE TABLE {full} ({ddl}) USING parquet")

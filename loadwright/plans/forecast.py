@@ -28,7 +28,7 @@ from ..operators.loads import full_refresh, merge_latest, merge_latest_state
 from ..operators.publish import Workspace
 from ..sources.payloads import (distinct_payload_meta, forecast_rows,
                                 is_json_value, parsed_daily, with_daily)
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 TARGET_COLUMNS = ("location_id", "date", "temp", "min_temp", "max_temp", "created_date")
 
@@ -125,8 +125,8 @@ def merge_forecast_payloads(spark: SparkSession, payloads: DataFrame,
 def forecast_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all usable fetches into the forecast table and publish it."""
     ws = Workspace(spark)
-    target = ws.create("weather_forecast_incremental",
-                       _target(spark, data_dir).select(*TARGET_COLUMNS))
+    target = ws.attach("weather_forecast_incremental",
+                       table_path(data_dir, "weather_forecast_incremental"))
     merge_forecast_payloads(spark, _payloads(spark, data_dir), target)
     return spark.table(target)
 

@@ -28,7 +28,7 @@ from ..operators.gates import GateFailed, RowCountCheck
 from ..operators.publish import Workspace
 from ..session import unique_suffix
 from ..operators.summary import SummarySpec, maintain_summary
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -430,7 +430,7 @@ def daily_all_rows_spec(target: str, nps_table: str,
 
 def _summary_workspace(spark: SparkSession, data_dir: str):
     ws = Workspace(spark)
-    target = ws.create("nps_summary", read_table(spark, data_dir, "nps_summary"))
+    target = ws.attach("nps_summary", table_path(data_dir, "nps_summary"))
     nps_view = f"nps_{unique_suffix()}"
     _nps(spark, data_dir).createOrReplaceTempView(nps_view)
     return ws, target, nps_view

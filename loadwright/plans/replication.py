@@ -21,7 +21,7 @@ from ..operators.publish import Workspace
 from ..plans.nps import current_responses
 from ..session import unique_suffix, work_path
 from ..sources.csv_stage import read_csv_typed, stage_csv
-from ..sources.tables import read_table, schema_of
+from ..sources.tables import read_table, schema_of, table_path
 
 COPY_COLUMNS = ("id", "created_at", "score", "userid")
 
@@ -66,7 +66,7 @@ def replicate(spark: SparkSession, extract: DataFrame, target: str,
 def nps_replicate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replicate the operational table into the warehouse copy and publish it."""
     ws = Workspace(spark)
-    target = ws.create("nps", read_table(spark, data_dir, "nps").select(*COPY_COLUMNS))
+    target = ws.attach("nps", table_path(data_dir, "nps"))
     replicate(spark, nps_source_extract(spark, data_dir), target)
     return spark.table(target)
 

@@ -18,7 +18,7 @@ from ..operators.gates import RowCountCheck
 from ..operators.publish import Workspace
 from ..operators.summary import SummaryRun, SummarySpec, maintain_summary
 from ..session import unique_suffix
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 
 #: Daily answered-score NPS, declared as configuration.
 DAILY_NPS_DECLARATION = {
@@ -62,7 +62,7 @@ def summary_from_spec(spark: SparkSession, data_dir: str,
                       decl: Mapping = DAILY_NPS_DECLARATION) -> DataFrame:
     """Maintain the declared daily NPS summary over the given tables."""
     ws = Workspace(spark)
-    target = ws.create(decl["table"], read_table(spark, data_dir, "nps_summary"))
+    target = ws.attach(decl["table"], table_path(data_dir, "nps_summary"))
     view = f"nps_{unique_suffix()}"
     read_table(spark, data_dir, "nps").createOrReplaceTempView(view)
     run_declared_summary(spark, decl, target, {"nps": view})

@@ -22,7 +22,8 @@ import re
 from dataclasses import dataclass, field
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import unique_suffix, work_path
 from .gates import CheckResult, EmptyResult, RowCountCheck, run_checks
@@ -91,6 +92,18 @@ def swap_in(spark: SparkSession, stage: str, target: str) -> None:
     drop_table(spark, backup)
 
 
+def write_counted(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` as new table ``table`` and return its row count, counted
+    while writing (no second pass over the written rows)."""
+    seen = Observation(f"rows_{unique_suffix()}")
+    writer = (df.observe(seen, F.count(F.lit(1)).alias("n"))
+              .write.format("parquet").mode("errorifexists"))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(quoted(table))
+    return int(seen.get["n"])
+
+
 def publish(spark: SparkSession, next_state: DataFrame, target: str,
             checks: Sequence[RowCountCheck] = (), forbid_empty: bool = False,
             partition_by: Sequence[str] = ()) -> PublishResult:
@@ -102,12 +115,7 @@ def publish(spark: SparkSession, next_state: DataFrame, target: str,
     """
     stage = sibling(target, "stage")
     try:
-        writer = next_state.write.format("parquet").mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(quoted(stage))
-        staged = spark.table(quoted(stage))
-        rows = staged.count()
+        rows = write_counted(next_state, stage, partition_by)
         if forbid_empty and rows == 0:
             raise EmptyResult(f"{target}: the new table has no rows")
         results = run_checks(spark, checks, stage=stage)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .gates import CheckResult, RowCountCheck, run_checks
 from .loads import coerce_to_schema, upsert_next_state
-from .publish import drop_table, publish, quoted, sibling
+from .publish import drop_table, publish, quoted, sibling, write_counted
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,11 @@ def maintain_summary(spark: SparkSession, spec: SummarySpec) -> SummaryRun:
     try:
         current = spark.table(spec.target)
         fresh = coerce_to_schema(spec.query(spark), current.schema)
-        fresh.write.format("parquet").mode("errorifexists").saveAsTable(quoted(stage))
+        staged_rows = write_counted(fresh, stage)
         staged = spark.table(quoted(stage))
         outputs = run_checks(spark, spec.output_checks, stage=stage)
         publish(spark, upsert_next_state(current, staged, spec.primary_key),
                 spec.target)
-        return SummaryRun(spec.target, staged.count(), inputs, outputs)
+        return SummaryRun(spec.target, staged_rows, inputs, outputs)
     finally:
         drop_table(spark, stage)

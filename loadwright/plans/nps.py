@@ -405,13 +405,15 @@ def daily_answered_spec(target: str, nps_table: str,
         if start is not None or end is not None:
             # A range on the raw timestamp (not on to_date of it) so the
             # filter is pushed into the scan and prunes row groups/partitions.
-            lo = dt.datetime.combine(start, dt.time()) if start else None
-            hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time()) if end else None
+            # zoneless literals built from text, so no session time zone applies
             cond = F.col("created_at").isNotNull()
-            if lo:
-                cond = cond & (F.col("created_at") >= F.lit(lo).cast("timestamp_ntz"))
-            if hi:
-                cond = cond & (F.col("created_at") < F.lit(hi).cast("timestamp_ntz"))
+            if start:
+                lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+                cond = cond & (F.col("created_at") >= lo)
+            if end:
+                nxt = end + dt.timedelta(days=1)
+                hi = F.lit(f"{nxt.isoformat()} 00:00:00").cast("timestamp_ntz")
+                cond = cond & (F.col("created_at") < hi)
             nps = nps.where(cond)
         return daily_nps_answered(nps)
     return SummarySpec(target=target, primary_key=("date",), build=build)

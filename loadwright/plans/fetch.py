@@ -1,9 +1,11 @@
 """Landing fetched payloads: each configured URL once, never refetched.
 
-The configured URLs of a run are anti-joined with the landed table, so only
-URLs that have not landed are fetched; their responses are appended to the
-landed table in one write. Running the job again after a failure fetches
-only what is still missing.
+The configured URLs are anti-joined with everything already landed, so only
+URLs that have not landed are fetched; their responses are appended to an
+append-only table in one write. Landed rows are that table plus whatever
+earlier loads already hold (here the forecast payloads and name-list
+fetches), read in place rather than copied. Running the job again after a
+failure fetches only what is still missing.
 """
 
 from __future__ import annotations
@@ -12,46 +14,47 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.publish import Workspace
+from ..session import unique_suffix
 from ..sources.http import FETCH_SCHEMA, fetch_urls
 from ..sources.tables import read_table
 
 
-def land_new_payloads(spark: SparkSession, configured: DataFrame, landed_table: str,
-                      partitions: int = 8, timeout: float = 30.0) -> int:
-    """Fetch every configured URL not yet in ``landed_table`` and append the
-    responses; returns the number of URLs fetched."""
-    landed = spark.table(landed_table).select("url")
+def land_new_payloads(spark: SparkSession, configured: DataFrame, landed: DataFrame,
+                      fetched_table: str, partitions: int = 8,
+                      timeout: float = 30.0) -> int:
+    """Fetch every configured URL that is not in ``landed`` and append the
+    responses to ``fetched_table``; returns the number of URLs fetched."""
     todo = (configured.select("url").where(F.col("url").isNotNull()).distinct()
-            .join(landed, "url", "left_anti"))
-    seen = Observation("fetched")
+            .join(landed.select("url"), "url", "left_anti"))
+    seen = Observation(f"fetched_{unique_suffix()}")
     fetched = fetch_urls(todo, partitions, timeout).observe(seen, F.count(F.lit(1)).alias("n"))
     # written once: the responses are counted as they are written, never recomputed
-    fetched.write.insertInto(landed_table)
+    fetched.write.insertInto(fetched_table)
     return int(seen.get["n"])
 
 
 def landed_from_tables(forecast_payloads: DataFrame, gender_files: DataFrame) -> DataFrame:
     """Fetches already landed by the forecast and name-list loads."""
     cols = ["url", "status", "body", F.lit(None).cast("string").alias("error"), "fetched_at"]
-    return (forecast_payloads.select(*cols).unionByName(gender_files.select(*cols))
-            .dropDuplicates())
+    return forecast_payloads.select(*cols).unionByName(gender_files.select(*cols))
 
 
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every configured URL once; URLs already landed are not fetched.
 
-    The configured URLs are those of the forecast and name-list sources; the
-    landed table starts from the fetches those loads already hold.
+    The configured URLs are those of the forecast and name-list sources, and
+    the fetches those loads hold count as landed. Returns every landed fetch
+    (repeated copies once).
     """
     payloads = read_table(spark, data_dir, "forecast_payloads")
     files = read_table(spark, data_dir, "gender_files")
     ws = Workspace(spark)
-    landed = ws.table("landed_payloads")
-    spark.sql(f"CREATE TABLE {landed} ({FETCH_SCHEMA}) USING parquet")
-    landed_from_tables(payloads, files).write.insertInto(landed)
+    fetched = ws.table("fetched_payloads")
+    spark.sql(f"CREATE TABLE {fetched} ({FETCH_SCHEMA}) USING parquet")
+    earlier = landed_from_tables(payloads, files)
     configured = payloads.select("url").unionByName(files.select("url"))
-    land_new_payloads(spark, configured, landed)
-    return spark.table(landed)
+    land_new_payloads(spark, configured, earlier.unionByName(spark.table(fetched)), fetched)
+    return earlier.unionByName(spark.table(fetched)).dropDuplicates()
 
 
 FETCH_PAYLOADS_SQL = """

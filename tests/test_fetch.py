@@ -16,12 +16,12 @@ def test_fetches_each_url_once_and_never_again(spark, scratch_dir):
     ws = Workspace(spark)
     landed = ws.table("landed")
     spark.sql(f"CREATE TABLE {landed} ({FETCH_SCHEMA}) USING parquet")
-    assert land_new_payloads(spark, configured, landed, partitions=2) == 4
+    assert land_new_payloads(spark, configured, spark.table(landed), landed, partitions=2) == 4
     rows = {r.url: r for r in spark.table(landed).collect()}
     assert len(rows) == 4
     assert rows[urls[1]].body == "name,gender\nN1,F\n" and rows[urls[1]].error is None
     assert rows[missing].body is None and rows[missing].error
     # a second run finds everything landed and fetches nothing
     os.remove(pathlib.Path(scratch_dir, "list2.csv"))
-    assert land_new_payloads(spark, configured, landed, partitions=2) == 0
+    assert land_new_payloads(spark, configured, spark.table(landed), landed, partitions=2) == 0
     assert spark.table(landed).count() == 4

@@ -155,7 +155,11 @@ class Workspace:
         a new managed table under the name, and dropping the old entry never
         deletes the files at ``path``."""
         full = self.table(name)
-        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        try:
+            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+        except Exception:
+            # catalogs that only accept folder locations get a copy instead
+            self.spark.read.parquet(path).write.format("parquet").saveAsTable(full)
         return full
 
     def create_empty(self, name: str, ddl: str) -> str:

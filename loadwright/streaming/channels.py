@@ -34,7 +34,7 @@ from ..operators.gates import EmptyResult
 from ..operators.loads import upsert_next_state
 from ..operators.paths import touch_key
 from ..operators.publish import Workspace, publish
-from ..session import unique_suffix
+from ..session import checkpoint_root, unique_suffix
 from .merges import run_available
 
 SEEN_SESSIONS_DDL = "userid BIGINT, sessionid STRING, channel STRING, batch_id BIGINT"
@@ -89,6 +89,7 @@ class ChannelSummaryState:
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        checkpoint_root(spark)
         self.append(batch.where(F.col("kind") == "s").select("userid", "sessionid", "channel"),
                     self.sessions, batch_id)
         self.append(batch.where(F.col("kind") == "t").select("sessionid", "ts"),
@@ -103,13 +104,16 @@ class ChannelSummaryState:
         # joined rows with a timestamp row that this batch adds
         added = new_s.join(seen_t, "sessionid").unionByName(
             seen_s.join(new_t, "sessionid"))
-        delta = extremes(added, "mmin", "mmax")
+        # the per-user delta and the new unmatched rows are each read twice;
+        # writing them once keeps the seen tables to one scan per batch
+        delta = extremes(added, "mmin", "mmax").checkpoint(eager=True)
         merged = (spark.table(self.extremes).unionByName(delta).groupBy("userid")
                   .agg(F.min("mmin").alias("mmin"), F.max("mmax").alias("mmax")))
         publish(spark, merged, self.extremes)
 
         # session rows still without any timestamp row
-        fresh_unmatched = new_s.join(seen_t.select("sessionid"), "sessionid", "left_anti")
+        fresh_unmatched = (new_s.join(seen_t.select("sessionid"), "sessionid", "left_anti")
+                           .checkpoint(eager=True))
         kept = spark.table(self.unmatched).join(new_t.select("sessionid"), "sessionid",
                                                 "left_anti")
         publish(spark, kept.unionByName(fresh_unmatched).distinct(), self.unmatched)

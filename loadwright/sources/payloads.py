@@ -41,6 +41,12 @@ def epoch_to_utc_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
 
 
+def epoch_to_local_date(seconds: Column, offset_seconds: Column) -> Column:
+    """Calendar day of epoch seconds at a fixed UTC offset (for example a
+    payload's ``timezone_offset`` or a location's ``tz_offset_s``)."""
+    return epoch_to_utc_date(seconds + offset_seconds)
+
+
 def with_daily(payloads: DataFrame) -> DataFrame:
     """Usable payloads (status 200 and a ``daily`` array) with the parsed
     array as column ``daily``; the body is dropped."""

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ..functions.ordering import latest_per_key
 from .gates import RowCountCheck
-from .publish import PublishResult, publish
+from .publish import PublishResult, drop_table, publish, quoted, sibling, write_counted
 
 
 def coerce_to_schema(df: DataFrame, schema: T.StructType,
@@ -127,3 +127,43 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, target: str,
     incoming = coerce_to_schema(incoming, current.schema)
     return publish(spark, merge_latest_state(current, incoming, keys, order),
                    target, checks)
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, target: str) -> None:
+    """Overwrite exactly the partitions of ``target`` that ``rows`` holds.
+
+    ``rows`` is written completely to a stage table first; the partitions are
+    then replaced from the stage with dynamic partition overwrite, so other
+    partitions are not touched. Each partition is replaced whole; a failure
+    between partitions is repaired by re-running the same (idempotent) merge.
+    """
+    stage = sibling(target, "stage")
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf)
+    try:
+        write_counted(rows, stage)
+        columns = ", ".join(f"`{c}`" for c in spark.table(quoted(target)).columns)
+        spark.conf.set(conf, "dynamic")
+        spark.sql(f"INSERT OVERWRITE TABLE {quoted(target)} "
+                  f"SELECT {columns} FROM {quoted(stage)}")
+    finally:
+        spark.conf.set(conf, previous)
+        drop_table(spark, stage)
+
+
+def merge_latest_into_partitions(spark: SparkSession, incoming: DataFrame, target: str,
+                                 keys: Sequence[str], order: Sequence[Column],
+                                 partition_col: str) -> None:
+    """Latest-record-wins merge that rewrites only the touched partitions.
+
+    ``target`` is partitioned by ``partition_col``, a function of the key, so
+    all versions of a key share a partition. Only the partitions the
+    incoming rows fall into are read (the semi join prunes the rest), merged
+    and replaced. ``order`` ranks rows best first over the table's columns.
+    """
+    current = spark.table(quoted(target))
+    touched = incoming.select(partition_col).distinct()
+    in_touched = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]),
+                              "left_semi")
+    pool = in_touched.unionByName(incoming.select(*current.columns))
+    replace_partitions(spark, latest_per_key(pool, keys, order), target)

@@ -111,3 +111,23 @@ def test_nps_formula_goldens(spark):
 def test_declared_summary_matches_upsert(spark, sf001):
     from loadwright.plans.summary import summary_from_spec
     assert_matches_sql(summary_from_spec(spark, sf001), P.NPS_DAILY_UPSERT_SQL, sf001)
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark):
+    from loadwright.operators.loads import merge_latest_into_partitions, merge_latest_state
+    ws = Workspace(spark)
+    target = ws.table("p")
+    rows = [("a", 1, 1, "m1"), ("b", 2, 1, "m1"), ("c", 3, 5, "m2"), ("d", 4, None, "m2")]
+    (spark.createDataFrame(rows, "key string, value int, version int, part string")
+     .write.partitionBy("part").saveAsTable(target))
+    before = {f for f in spark.table(target).inputFiles() if "part=m2" in f}
+    incoming = spark.createDataFrame([("a", 10, 2, "m1"), ("e", 50, 1, "m1")],
+                                     "key string, value int, version int, part string")
+    order = [greatest_first("version"), F.col("value").desc()]
+    want = merge_latest_state(spark.table(target), incoming, ["key"], order).collect()
+    merge_latest_into_partitions(spark, incoming, target, ["key"], order, "part")
+    got = spark.table(target).select("key", "value", "version", "part").collect()
+    assert_bags_equal([tuple(r) for r in got],
+                      [(r.key, r.value, r.version, r.part) for r in want])
+    after = {f for f in spark.table(target).inputFiles() if "part=m2" in f}
+    assert before and after == before

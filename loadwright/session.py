@@ -26,6 +26,27 @@ DEFAULT_CONF = {
 }
 
 
+def scale_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20
+               ) -> dict[str, str]:
+    """Settings that keep every task's share near ``partition_bytes``.
+
+    ``input_bytes`` is the size of the largest input a job reads and
+    ``executor_cores`` the cluster's total task slots. The initial shuffle
+    partition count covers the input at the target size (adaptive execution
+    coalesces small ones and splits skewed ones); scans are cut at the same
+    size so map tasks fit executor memory and spill rarely.
+    """
+    shuffle = max(executor_cores * 2, -(-input_bytes // partition_bytes))
+    size = str(partition_bytes)
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(partition_bytes // 4),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+    }
+
+
 def build_session(master: str = "local[*]", app_name: str = "loadwright",
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:

@@ -20,12 +20,6 @@ def greatest_first(col: Column | str) -> Column:
     return c.desc_nulls_first()
 
 
-def smallest_first(col: Column | str) -> Column:
-    """Ascending with NULL counted as the greatest value (so sorted last)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.asc_nulls_last()
-
-
 def nulls_last_key(*cols: Column | str) -> Column:
     """A struct that compares like the columns ascending with NULLs last.
 

@@ -99,8 +99,3 @@ def report_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFra
         [(r.check, r.observed, r.minimum, r.passed) for r in results],
         REPORT_SCHEMA)
 
-
-def table_rows(table: str) -> RowCountCheck:
-    """Helper measure: the row count of a named table."""
-    return RowCountCheck(check=f"rows of {table}", minimum=0,
-                         measure=lambda spark, stage: spark.table(table).count())

@@ -131,3 +131,13 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark):
                       [(r.key, r.value, r.version, r.part) for r in want])
     after = {f for f in spark.table(target).inputFiles() if "part=m2" in f}
     assert before and after == before
+
+
+def test_checked_job_input_gate_agrees_with_gate_report(spark, sf001):
+    from loadwright.operators.gates import report_frame
+    nps = spark.read.parquet(f"{sf001}/nps.parquet")
+    nps.createOrReplaceTempView("nps_gate_view")
+    results = run_checks(spark, P.nps_input_checks("nps_gate_view"), stop_at_first=False)
+    got = [tuple(r) for r in report_frame(spark, results).collect()]
+    report = {r.check: tuple(r) for r in P.nps_gate_report(spark, sf001).collect()}
+    assert got == [report["input_rows"]]

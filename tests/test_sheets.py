@@ -126,3 +126,18 @@ def test_typed_load_refuses_tab_with_bad_value(spark):
     assert dict(table.dtypes) == {"item": "string", "qty": "bigint"}
     assert_bags_equal([tuple(r) for r in table.collect()], [("bolt", 3), ("nut", None)])
     assert not spark.catalog.tableExists(ws.table("tb"))
+
+
+def test_staged_csv_objects_keep_line_order(spark, sf001, scratch_dir):
+    import glob
+    lines = SH.csv_lines(SH._targets(spark, sf001), SH._grid(spark, sf001))
+    want = {}
+    for r in lines.collect():
+        want.setdefault(r.target_table, []).append((r.line_no, r.line))
+    SH.stage_csv_lines(lines, scratch_dir, "sheets")
+    for table, rows in want.items():
+        files = glob.glob(f"{scratch_dir}/key=sheets-{table}/part-*")
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8") as fh:
+            text = fh.read()
+        assert text == "".join(line + "\n" for _, line in sorted(rows))

@@ -41,3 +41,11 @@ def test_approx_daily_respondents_within_error(spark, sf001):
             assert g["approx_users"] == 0
         else:
             assert abs(g["approx_users"] - r["u"]) <= 0.05 * r["u"]
+
+
+def test_sketch_of_only_null_users_is_exactly_zero(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(1, None), (1, None), (2, 7)], "g int, userid bigint")
+    got = {r.g: r.n for r in df.groupBy("g").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("userid", 14)).alias("n")).collect()}
+    assert got == {1: 0, 2: 1}

@@ -133,14 +133,17 @@ def forecast_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_usable_payload_rows(payloads: DataFrame) -> DataFrame:
     """Forecast rows of each location's newest usable payload (greatest
-    fetched_at, then greatest payload_id)."""
-    usable = with_daily(payloads)
-    newest = (usable.groupBy("location_id")
-              .agg(F.max(F.struct("fetched_at", "payload_id")).alias("n"))
-              .select("location_id", F.col("n.payload_id").alias("payload_id")))
-    chosen = usable.join(newest, ["location_id", "payload_id"], "left_semi")
-    return (forecast_rows(chosen).dropDuplicates(["payload_id", "pos"])
-            .select("location_id", "date", "temp", "min_temp", "max_temp"))
+    fetched_at, then greatest payload_id).
+
+    One aggregate picks the winner and carries its parsed days along, so each
+    body is parsed once and only one partial per location and map task
+    crosses the shuffle; copies of a payload are identical, so any copy wins.
+    """
+    best = (with_daily(payloads).groupBy("location_id")
+            .agg(F.max_by(F.struct("payload_id", "fetched_at", "daily"),
+                          F.struct("fetched_at", "payload_id")).alias("b"))
+            .select("location_id", "b.payload_id", "b.fetched_at", "b.daily"))
+    return forecast_rows(best).select("location_id", "date", "temp", "min_temp", "max_temp")
 
 
 def refresh_forecast(spark: SparkSession, payloads: DataFrame, target: str) -> None:

@@ -102,11 +102,17 @@ FROM f JOIN b ON f.file_id = b.file_id WHERE f.status = 200
 
 
 def lookup_rows(files: DataFrame) -> DataFrame:
-    """(url, name, gender) from each url's newest acceptable file."""
+    """(url, name, gender) from each url's newest acceptable file.
+
+    One aggregate per url picks the newest acceptable file and carries its
+    body along, so every body is validated once and only the chosen files
+    are exploded into lines.
+    """
     v = file_verdicts(files).where(F.col("reason").isNull())
-    newest = (v.groupBy("url").agg(F.max(F.struct("fetched_at", "file_id")).alias("n"))
-              .select(F.col("n.file_id").alias("file_id")))
-    chosen = v.join(newest, "file_id", "left_semi")
+    chosen = (v.groupBy("url")
+              .agg(F.max_by(F.struct("file_id", "body"), F.struct("fetched_at", "file_id"))
+                   .alias("n"))
+              .select("url", F.col("n.body").alias("body")))
     return data_lines(chosen, ("url",)).select("url", "name", "gender")
 
 

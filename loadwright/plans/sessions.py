@@ -203,11 +203,16 @@ def channel_position_credit(spark: SparkSession, data_dir: str,
     """Position-based attribution: ``end_share`` each to the first and last
     touch, the rest spread evenly over the touches between (one touch takes
     all, two touches half each)."""
-    joined = _joined(spark, data_dir)
-    ends = first_last_touch(joined).select("userid", "first_channel", "last_channel",
-                                           F.col("touches").alias("n"))
-    per = joined.groupBy("userid", "channel").agg(F.count(F.lit(1)).alias("cnt"))
-    x = per.join(ends, "userid")
+    # one pass over the joined rows: counts and extreme order keys per
+    # (user, channel), rolled up per user for the first and last touch
+    k = F.struct(touch_key().alias("k"), F.col("channel").alias("v"))
+    per = (_joined(spark, data_dir).groupBy("userid", "channel")
+           .agg(F.count(F.lit(1)).alias("cnt"), F.min(k).alias("kmin"), F.max(k).alias("kmax")))
+    ends = (per.groupBy("userid")
+            .agg(F.sum("cnt").alias("n"), F.min("kmin").alias("f"), F.max("kmax").alias("l"))
+            .select("userid", "n", F.col("f.v").alias("first_channel"),
+                    F.col("l.v").alias("last_channel")))
+    x = per.select("userid", "channel", "cnt").join(ends, "userid")
     is_first = F.col("channel").eqNullSafe(F.col("first_channel")).cast("int")
     is_last = F.col("channel").eqNullSafe(F.col("last_channel")).cast("int")
     n = F.col("n")

@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "forecast_full_refresh": forecast.forecast_full_refresh,
     "forecast_incremental_merge": forecast.forecast_incremental_merge,
     "forecast_rows_parse": forecast.forecast_rows_parse,
+    "forecast_local_days": forecast.forecast_local_days,
     "forecast_payload_quarantine": forecast.forecast_payload_quarantine,
     "forecast_target_dedup": forecast.forecast_target_dedup,
     "forecast_revisions": forecast.forecast_revisions,

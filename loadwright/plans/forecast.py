@@ -26,7 +26,7 @@ from ..functions.ordering import greatest_first, latest_per_key
 from ..operators.gates import RowCountCheck, run_checks
 from ..operators.loads import full_refresh, merge_latest, merge_latest_state
 from ..operators.publish import Workspace
-from ..sources.payloads import (distinct_payload_meta, forecast_rows,
+from ..sources.payloads import (distinct_payload_meta, epoch_to_local_date, forecast_rows,
                                 is_json_value, parsed_daily, with_daily)
 from ..sources.tables import read_table, table_path
 
@@ -176,6 +176,21 @@ WHERE payload_id IN (SELECT payload_id FROM newest)
 """
 
 
+def forecast_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast days dated in each location's own zone as well as in UTC.
+
+    ``local_date`` is the calendar day of ``dt`` at the location's UTC offset
+    (NULL for locations missing from the location list). The location list
+    is a small dimension; adaptive execution broadcasts it when it is small.
+    """
+    rows = forecast_rows_parse(spark, data_dir)
+    locs = read_table(spark, data_dir, "forecast_locations").select("location_id", "tz_offset_s")
+    return (rows.join(locs, "location_id", "left")
+            .select("payload_id", "pos", "location_id", "dt", F.col("date").alias("utc_date"),
+                    epoch_to_local_date(F.col("dt"), F.col("tz_offset_s")).alias("local_date"),
+                    "tz_offset_s", "temp", "min_temp", "max_temp"))
+
+
 def forecast_target_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing forecast table reduced to one version per key."""
     order = [greatest_first("created_date"), greatest_first("temp"),

@@ -191,6 +191,14 @@ def forecast_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
                     "tz_offset_s", "temp", "min_temp", "max_temp"))
 
 
+FORECAST_LOCAL_DAYS_SQL = f"""WITH {_USABLE_SQL}
+SELECT r.payload_id, r.pos, r.location_id, r.dt, r.date AS utc_date,
+       DATE '1970-01-01' + CAST(floor((r.dt + l.tz_offset_s) / 86400) AS INTEGER) AS local_date,
+       l.tz_offset_s, r.temp, r.min_temp, r.max_temp
+FROM rows r LEFT JOIN forecast_locations l ON r.location_id = l.location_id
+"""
+
+
 def forecast_target_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing forecast table reduced to one version per key."""
     order = [greatest_first("created_date"), greatest_first("temp"),

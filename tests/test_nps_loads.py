@@ -141,3 +141,20 @@ def test_checked_job_input_gate_agrees_with_gate_report(spark, sf001):
     got = [tuple(r) for r in report_frame(spark, results).collect()]
     report = {r.check: tuple(r) for r in P.nps_gate_report(spark, sf001).collect()}
     assert got == [report["input_rows"]]
+
+
+def test_partitioned_merge_handles_a_null_partition(spark):
+    from loadwright.operators.loads import merge_latest_into_partitions, merge_latest_state
+    ws = Workspace(spark)
+    target = ws.table("pn")
+    rows = [("a", 1, 1, None), ("b", 2, 1, None), ("c", 3, 5, "m2")]
+    (spark.createDataFrame(rows, "key string, value int, version int, part string")
+     .write.partitionBy("part").saveAsTable(target))
+    incoming = spark.createDataFrame([("a", 10, 2, None), (None, 7, 1, None)],
+                                     "key string, value int, version int, part string")
+    order = [greatest_first("version"), F.col("value").desc()]
+    want = merge_latest_state(spark.table(target), incoming, ["key"], order).collect()
+    merge_latest_into_partitions(spark, incoming, target, ["key"], order, "part")
+    got = spark.table(target).select("key", "value", "version", "part").collect()
+    assert_bags_equal([tuple(r) for r in got],
+                      [(r.key, r.value, r.version, r.part) for r in want])

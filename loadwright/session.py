@@ -2,13 +2,11 @@
 
 Jobs that cut lineage or stage tables write under the folder the cluster names
 in ``spark.checkpoint.dir``. That folder must be on shared storage (HDFS, object
-store) on a real cluster; only a local-mode session without the setting gets a
-private temporary folder.
+store) on a real cluster; without the setting a folder of the warehouse is used.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,24 +64,18 @@ def build_session(master: str = "local[*]", app_name: str = "loadwright",
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared work folder, from ``spark.checkpoint.dir``.
 
-    When the setting is missing and the session runs in local mode, a private
-    temporary folder is created and registered as the checkpoint directory.
-    A cluster session without the setting is an error: a machine-local folder
-    would not be visible to other executors and would not survive their loss.
+    When the setting is missing, a folder under the session's warehouse, which
+    all executors share as well, is registered as the checkpoint directory.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
-    folder = tempfile.mkdtemp(prefix="loadwright-ckpt-")
-    sc.setCheckpointDir(folder)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_work-{unique_suffix()}"
+    sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 

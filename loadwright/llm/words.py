@@ -8,9 +8,9 @@ follow the bytes of a batch and no Python object is made for a word.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -20,6 +20,10 @@ BATCH_BYTES = 4 << 20
 #: Odd multiplier of the rolling hash over word sequences.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
 
 def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
            size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
@@ -44,14 +48,41 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return before[ends], words.filter(pa.array(filled))
 
 
-def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word, the same in every process."""
-    coded = words.dictionary_encode()
-    if not len(coded.dictionary):
-        return np.zeros(0, np.uint64)
-    known = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False),
-                               categorize=False)
-    return known[coded.indices.to_numpy()]
+@lru_cache(2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of BASE and of its inverse, modulo 2^64."""
+    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
+    powers = np.full((2, size), 1, np.uint64)
+    powers[0, 1:], powers[1, 1:] = BASE, inverse
+    return tuple(np.multiply.accumulate(row) for row in powers)
+
+
+def hash_texts(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets of each text's words, and a 64-bit hash of each word in order.
+
+    The same in every process. ``lower`` makes A-Z small first. A word's hash is
+    a polynomial of its bytes, read off running sums over the whole batch.
+    """
+    texts = pc.fill_null(texts, "")
+    offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
+    first, last = int(offsets[0]), int(offsets[-1])
+    if first == last:
+        return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64)
+    raw = np.frombuffer(texts.buffers()[2], np.uint8, last - first, first)
+    code = _LOWER[raw] if lower else raw
+    inside = np.zeros(len(raw) + 2, bool)
+    inside[1:-1] = ~_SPACE[raw]
+    borders = offsets[1:-1].astype(np.int64) - first
+    # a word begins or ends where white space meets another character, or at a text's border
+    begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    joined = borders[inside[borders] & inside[borders + 1]]
+    begins[joined] = ends[joined] = True
+    begin, end = np.flatnonzero(begins), np.flatnonzero(ends)
+    powers, inverses = _powers(1 << max(20, int(len(raw)).bit_length()))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((code.astype(np.uint64) + np.uint64(1)) * powers[:len(raw)], out=sums[1:])
+    hashes = mix((sums[end] - sums[begin]) * inverses[begin])
+    return np.searchsorted(begin, offsets.astype(np.int64) - first), hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -150,8 +150,8 @@ def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(found[:, 0].copy()), pa.array(found[:, 1].copy())], ["a", "b"])
 
 
-def _shared(ends: np.ndarray, runs: np.ndarray) -> np.ndarray:
-    """Number of runs that each two sets share."""
+def shared_runs(ends: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Number of runs that each two different sets share."""
     count = len(ends) - 1
     known, column = np.unique(runs, return_inverse=True)
     several = np.bincount(column) > 1
@@ -173,7 +173,7 @@ def _verify(table: pa.Table) -> Iterator[tuple[int, int]]:
     """Links that connect the documents of one block exactly as all links would."""
     ends, runs = shingles(table.column("text").combine_chunks())
     node, sizes = table.column("node").to_numpy(), np.diff(ends)
-    shared = _shared(ends, runs)
+    shared = shared_runs(ends, runs)
     linked = 100 * shared >= PERCENT * (sizes[:, None] + sizes[None, :] - shared)
     left = np.arange(len(node))
     while len(left) > 1:

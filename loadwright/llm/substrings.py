@@ -25,7 +25,7 @@ from loadwright.llm.words import hash_texts, slices, spans, windows
 
 SIZE = 13
 #: Texts whose edges are dealt out together take about so many bytes.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 6 << 20
 #: A document without id counts as later than all others.
 NO_ID = np.iinfo(np.int64).max
 

@@ -17,6 +17,9 @@ import pyarrow.compute as pc
 #: Texts worked on at once take about so many bytes; a longer text comes alone.
 BATCH_BYTES = 4 << 20
 
+#: Texts are hashed in blocks of about so many bytes, which stay in the processor's cache.
+HASHED_BYTES = 1 << 19
+
 #: Odd multiplier of the rolling hash over word sequences.
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,28 +64,37 @@ def hash_texts(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
     """Offsets of each text's words, and a 64-bit hash of each word in order.
 
     The same in every process. ``lower`` makes A-Z small first. A word's hash is
-    a polynomial of its bytes, read off running sums over the whole batch.
+    a polynomial of its bytes, read off running sums over a block of texts.
     """
     texts = pc.fill_null(texts, "")
+    if not len(texts):
+        return np.zeros(1, np.int64), np.zeros(0, np.uint64)
     offsets = np.frombuffer(texts.buffers()[1], np.int32, len(texts) + 1, 4 * texts.offset)
-    first, last = int(offsets[0]), int(offsets[-1])
-    if first == last:
-        return np.zeros(len(texts) + 1, np.int64), np.zeros(0, np.uint64)
-    raw = np.frombuffer(texts.buffers()[2], np.uint8, last - first, first)
-    code = _LOWER[raw] if lower else raw
+    block = (offsets[:-1].astype(np.int64) - offsets[0]) // HASHED_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+    counts, hashes = [np.zeros(1, np.int64)], []
+    for start, end in zip(edges, edges[1:]):
+        raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8, int(offsets[end] - offsets[start]),
+                            int(offsets[start]))
+        borders = offsets[start:end + 1].astype(np.int64) - offsets[start]
+        before, found = _hash_block(_LOWER[raw] if lower else raw, borders)
+        counts.append(np.diff(before))
+        hashes.append(found)
+    return np.cumsum(np.concatenate(counts)), np.concatenate(hashes)
+
+
+def _hash_block(raw: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = np.zeros(len(raw) + 2, bool)
     inside[1:-1] = ~_SPACE[raw]
-    borders = offsets[1:-1].astype(np.int64) - first
     # a word begins or ends where white space meets another character, or at a text's border
     begins, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-    joined = borders[inside[borders] & inside[borders + 1]]
+    joined = borders[1:-1][inside[borders[1:-1]] & inside[borders[1:-1] + 1]]
     begins[joined] = ends[joined] = True
     begin, end = np.flatnonzero(begins), np.flatnonzero(ends)
-    powers, inverses = _powers(1 << max(20, int(len(raw)).bit_length()))
+    powers, inverses = _powers(1 << max(20, len(raw).bit_length()))
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((code.astype(np.uint64) + np.uint64(1)) * powers[:len(raw)], out=sums[1:])
-    hashes = mix((sums[end] - sums[begin]) * inverses[begin])
-    return np.searchsorted(begin, offsets.astype(np.int64) - first), hashes
+    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers[:len(raw)], out=sums[1:])
+    return np.searchsorted(begin, borders), mix((sums[end] - sums[begin]) * inverses[begin])
 
 
 def mix(values: np.ndarray) -> np.ndarray:

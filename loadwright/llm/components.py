@@ -27,8 +27,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     checkpoint_root(links.sparkSession)
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    alone = links.where("a = b").select("a")
-    now, before = links.where("a > b").distinct().checkpoint(), None
+    links = links.distinct().checkpoint()
+    alone, now, before = links.where("a = b").select("a"), links.where("a > b"), None
     while True:
         state = now.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +36,42 @@ LOOKUP_BYTES = 8 << 20
 PIECES = ("doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """``split_words`` of texts written so that fewer words differ.
+
+    The vocabulary splits letters from punctuation and ignores case, so a space
+    before the punctuation that ends a word, and small A-Z, change no id.
+    """
+    # the one letter whose small form ends in a mark, which joins punctuation, stays as it is
+    apart = pc.replace_substring_regex(texts, r"([^\PL\x{130}])([.,;:!?]+)([ \t-\r]|$)", r"\1 \2\3")
+    return split_words(pc.ascii_lower(apart))
+
+
 class WordTokenizer:
     """Token ids of words; frequent words are tokenised once.
 
     The vocabulary's rules never join characters across ASCII white space, so
-    the ids of a text are those of its words in order.
+    the ids of a text are those of its words in order. Words of letters alone
+    skip the rules that split words and unify characters.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.letters = Tokenizer.from_str(definition)
+        self.letters.normalizer = normalizers.Lowercase()
+        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.rows: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(CACHED_WORDS + 1, np.int64)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        simple = [word.lower().isalpha() and is_normalized("NFC", word) for word in words]
+        fast, full = (iter(tokenizer.encode_batch_fast(
+            [word for word, x in zip(words, simple) if x == letters], add_special_tokens=False))
+            for tokenizer, letters in ((self.letters, True), (self.tokenizer, False)))
+        found = [next(fast if x else full).ids for x in simple]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
         return flat, counts
@@ -108,7 +129,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
         encode = None
         for batch in slices(batches, size=LOOKUP_BYTES):
             encode = encode or WordTokenizer(shipped.value)
-            ends, words = split_words(batch.column("text"))
+            ends, words = plain_words(batch.column("text"))
             ids, per_word = encode(words)
             bounds = np.concatenate([[0], np.cumsum(per_word)])[ends]
             rows: list[tuple] = []

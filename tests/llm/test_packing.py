@@ -40,7 +40,9 @@ def test_pieces_match_the_tokenizer_on_whole_texts(spark):
     # made-up texts with odd spacing, combining marks and control strings
     texts = [(1, None), (2, ""), (3, " \t\n"), (4, "Don't STOP\x0bnow ÉCOLE é ΟΔΟΣ"),
              (5, "<|endoftext|> a<|startoftext|>b"), (5, "same id, other text"),
-             (None, "no id"), (7, "word salad 12345 " * 4000), (8, "x" * 9000)]
+             (None, "no id"), (7, "word salad 12345 " * 4000), (8, "x" * 9000),
+             (10, "a,b, c., (d), e', f'll. g!\" É. ë, İ, ǅ. Ⅷ, ㋀ e\u0301, \u0301 x.\u0301 9. end."),
+             (11, "한국어, 中文. ﬁne; ½, ª. ß! ſ. K. Å, don't, l'eau. it's. 3rd, x_y."), (12, "a,\u00a0b.\u2003c")]
     docs = spark.createDataFrame([(i, t, 0) for i, t in texts], "doc_id long, text string, ids int")
     rows = pack_digests(docs, VOCABULARY).collect()
     got = sorted(((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"])

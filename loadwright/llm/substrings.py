@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.llm.words import hash_texts, slices, spans, windows
+from loadwright.llm.words import hash_texts, pack_planes, slices, spans, unpack_planes, windows
 
 SIZE = 13
 #: Texts whose edges are dealt out together take about so many bytes.
@@ -33,22 +33,6 @@ EDGE = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("at", "<u4")])
 PLACE = np.dtype([("at", "<u4"), ("check", "<u4")])
 
 
-def _pack(edges: np.ndarray) -> bytes:
-    """Bytes of ``edges`` by significance, which the shuffle compresses well."""
-    return b"".join(np.ascontiguousarray(edges[name]).view(np.uint8)
-                    .reshape(len(edges), EDGE[name].itemsize).T.tobytes() for name in EDGE.names)
-
-
-def _unpack(blob: bytes) -> np.ndarray:
-    edges, at = np.empty(len(blob) // EDGE.itemsize, EDGE), 0
-    for name in EDGE.names:
-        width = EDGE[name].itemsize
-        planes = np.frombuffer(blob, np.uint8, len(edges) * width, at).reshape(width, -1)
-        edges[name] = np.ascontiguousarray(planes.T).view(EDGE[name])[:, 0]
-        at += len(edges) * width
-    return edges
-
-
 def _later(edges: np.ndarray) -> np.ndarray:
     """Which edges a document with a smaller id has as well. ``edges`` are sorted by hash."""
     if not len(edges):
@@ -78,18 +62,18 @@ def _deal(size: int, buckets: int):
                                                    * (1 << 64) // buckets).astype(np.uint64))
             yield pa.record_batch([
                 pa.array(np.arange(buckets, dtype=np.int32)),
-                pa.array([_pack(part) for part in np.split(open_, cuts)], pa.binary()),
-                pa.array([_pack(part) for part in np.array_split(settled, buckets)], pa.binary())],
+                pa.array([pack_planes(part) for part in np.split(open_, cuts)], pa.binary()),
+                pa.array([pack_planes(part) for part in np.array_split(settled, buckets)], pa.binary())],
                 ["bucket", "open", "settled"])
     return run
 
 
 def _settle(table: pa.Table) -> pa.Table:
     """Places of the repeated edges of one bucket, by document."""
-    edges = np.concatenate([_unpack(x) for x in table.column("open").to_pylist()])
+    edges = np.concatenate([unpack_planes(x, EDGE) for x in table.column("open").to_pylist()])
     edges = edges[np.argsort(edges["hash"])]
     found = np.concatenate([edges[_later(edges)],
-                            *(_unpack(x) for x in table.column("settled").to_pylist())])
+                            *(unpack_planes(x, EDGE) for x in table.column("settled").to_pylist())])
     found = found[np.argsort(found["doc"], kind="stable")]
     places = np.empty(len(found), PLACE)
     places["at"], places["check"] = found["at"], found["hash"].astype(np.uint32)

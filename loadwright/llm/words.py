@@ -124,3 +124,21 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the runs that begin at ``starts``, one after another."""
     first = np.cumsum(lengths) - lengths
     return np.arange(int(lengths.sum())) + np.repeat(starts - first, lengths)
+
+
+def pack_planes(rows: np.ndarray) -> bytes:
+    """Bytes of structured ``rows`` by significance, which a shuffle compresses well."""
+    kinds = rows.dtype
+    return b"".join(np.ascontiguousarray(rows[name]).view(np.uint8)
+                    .reshape(len(rows), kinds[name].itemsize).T.tobytes() for name in kinds.names)
+
+
+def unpack_planes(packed: bytes, kinds: np.dtype) -> np.ndarray:
+    """The rows that ``pack_planes`` was given."""
+    rows, at = np.empty(len(packed) // kinds.itemsize, kinds), 0
+    for name in kinds.names:
+        width = kinds[name].itemsize
+        planes = np.frombuffer(packed, np.uint8, len(rows) * width, at).reshape(width, -1)
+        rows[name] = np.ascontiguousarray(planes.T).view(kinds[name])[:, 0]
+        at += len(rows) * width
+    return rows

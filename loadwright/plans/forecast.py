@@ -86,8 +86,11 @@ def merge_order() -> list[Column]:
 
 
 def incoming_versions(payloads: DataFrame) -> DataFrame:
-    """New forecast versions: parsed rows stamped with their fetch time."""
-    return parsed_forecast_rows(payloads).select(
+    """New forecast versions: parsed rows stamped with their fetch time.
+
+    Repeated payloads give repeated rows; the merge keeps one version per key.
+    """
+    return forecast_rows(with_daily(payloads)).select(
         "location_id", "date", "temp", "min_temp", "max_temp",
         F.col("fetched_at").alias("created_date"))
 

@@ -1,70 +1,37 @@
-"""Multi-touch attribution by removal effect in a first-order Markov chain.
+"""Multi-touch attribution by removal effect, with whole paths as the chain.
 
-Each user's touch path (clean channel labels in touch order) is a walk
-``start -> c1 -> ... -> cn -> outcome``, where the outcome is ``conversion``
-when the user's latest answered survey score is a promoter score (9 or 10)
-and ``null`` otherwise. Transition counts between states are aggregated in
-Spark: neighbouring touches come from the hour-bucketed pairing of
-``operators.paths`` (no user is sorted in one task), start and end edges from
-the first/last-touch aggregates.
-
-The resulting chain has one state per clean label plus start and the two
-absorbing outcomes, so its size depends on the number of distinct labels, not
-on the number of rows. Only that matrix is brought to the driver, where the
-probability of reaching ``conversion`` from ``start`` is solved exactly, once
-with all channels and once per removed channel (a removed channel leads to
-``null``). The removal effect of a channel is the relative drop in conversion
-probability; credits share the observed conversions in proportion to it.
+Each user's touches form one path, which ends in a conversion when the user's
+latest answered survey score is a promoter score (9 or 10). Removing a channel
+sends every path through it to "no conversion". Its removal effect is therefore
+the share of converting users who touched it, and one aggregate over distinct
+(user, channel) pairs gives the effect of all channels at once, however many
+there are.
 
 Labels are cleaned (case, white space, invisible characters) so spelling
-variants form one state; a missing or empty label is the state ``(none)``.
-When there are more than ``max_states`` labels the least-touched ones are
-merged into one ``(other)`` state, which keeps every touch in the model.
+variants form one channel; a missing or empty label is the channel ``(none)``.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions import nps as N
 from ..functions.cleaning import clean_channel_label
-from ..operators.paths import neighbour_pairs
-from ..session import checkpoint_root
 from ..sources.tables import read_table
-from .sessions import _st, _usc, first_last_touch, joined_sessions
-
-START, CONVERSION, NULL_STATE = "(start)", "(conversion)", "(null)"
-NONE_LABEL, OTHER_LABEL = "(none)", "(other)"
+from .sessions import _usc
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("channel", T.StringType()),
-    T.StructField("touches", T.LongType()),
-    T.StructField("conversion_probability", T.DoubleType()),
-    T.StructField("removal_effect", T.DoubleType()),
-    T.StructField("credit_share", T.DoubleType()),
-    T.StructField("attributed_conversions", T.DoubleType()),
-])
+NONE_LABEL = "(none)"
 
 
-def labelled_touches(sessions: DataFrame, timestamps: DataFrame,
-                     max_states: int) -> DataFrame:
-    """Joined touches with ``channel`` replaced by its model state label."""
-    labels = (sessions.groupBy(F.col("channel").alias("raw"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select("raw", "n", F.coalesce(clean_channel_label(F.col("raw")),
-                                             F.lit(NONE_LABEL)).alias("label")))
-    ranked = (labels.groupBy("label").agg(F.sum("n").alias("n"))
-              .orderBy(F.col("n").desc(), F.col("label")).limit(max_states)
-              .select("label", F.lit(True).alias("kept")))
-    mapping = (labels.join(ranked, "label", "left")
-               .select("raw", F.when(F.col("kept"), F.col("label"))
-                       .otherwise(F.lit(OTHER_LABEL)).alias("state")))
-    joined = joined_sessions(sessions, timestamps)
-    return (joined.join(mapping, joined.channel.eqNullSafe(mapping.raw), "left")
-            .select("userid", "sessionid", "ts", "channel", "state"))
+def labelled_touches(sessions: DataFrame) -> DataFrame:
+    """(userid, channel, touches): how often each user touched each clean label."""
+    counted = (sessions.where(F.col("userid").isNotNull())
+               .groupBy("userid", F.col("channel").alias("raw")).agg(F.count(F.lit(1)).alias("n")))
+    label = F.coalesce(clean_channel_label(F.col("raw")), F.lit(NONE_LABEL))
+    labels = counted.select("raw").distinct().withColumn("channel", label)
+    return (counted.join(labels, counted["raw"].eqNullSafe(labels["raw"]))
+            .groupBy("userid", "channel").agg(F.sum("n").alias("touches")))
 
 
 def outcomes(nps: DataFrame) -> DataFrame:
@@ -76,77 +43,31 @@ def outcomes(nps: DataFrame) -> DataFrame:
     return latest.select("userid", N.is_promoter(F.col("l.score")).alias("converted"))
 
 
-def transition_counts(touches: DataFrame, nps: DataFrame) -> DataFrame:
-    """(src, dst, n): counted transitions of all walks."""
-    inner = (neighbour_pairs(touches, value="state")
-             .groupBy(F.col("from_channel").alias("src"), F.col("to_channel").alias("dst"))
-             .agg(F.count(F.lit(1)).alias("n")))
-    ends = first_last_touch(touches, value="state")
-    conv = outcomes(nps)
-    walk = ends.join(conv, "userid", "left")
-    starts = (walk.groupBy(F.lit(START).alias("src"), F.col("first_channel").alias("dst"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    finish = (walk.groupBy(F.col("last_channel").alias("src"),
-                           F.when(F.coalesce(F.col("converted"), F.lit(False)), F.lit(CONVERSION))
-                           .otherwise(F.lit(NULL_STATE)).alias("dst"))
-              .agg(F.count(F.lit(1)).alias("n")))
-    return inner.unionByName(starts).unionByName(finish)
-
-
-def conversion_probability(states: list[str], counts: dict[tuple[str, str], int],
-                           removed: str | None = None) -> float:
-    """Probability of absorbing in ``conversion`` from ``start``."""
-    transient = [s for s in states if s != removed]
-    index = {s: i for i, s in enumerate([START] + transient)}
-    size = len(index)
-    q = np.zeros((size, size))
-    r = np.zeros(size)
-    out = np.zeros(size)
-    for (src, dst), n in counts.items():
-        if src not in index:
-            continue
-        out[index[src]] += n
-        if dst == CONVERSION:
-            r[index[src]] += n
-        elif dst in index:
-            q[index[src], index[dst]] += n
-    nz = out > 0
-    q[nz] /= out[nz, None]
-    r[nz] /= out[nz]
-    solved = np.linalg.lstsq(np.eye(size) - q, r, rcond=None)[0]
-    return float(solved[0])
-
-
-def removal_effects(spark: SparkSession, transitions: DataFrame,
-                    touches_per_state: DataFrame) -> DataFrame:
-    """Solve the chain and return one row per channel state."""
-    counts = {(r.src, r.dst): int(r.n) for r in
-              transitions.groupBy("src", "dst").agg(F.sum("n").alias("n")).collect()}
-    touches = {r.state: int(r.n) for r in touches_per_state.collect()}
-    states = sorted(touches)
-    base = conversion_probability(states, counts)
-    conversions = sum(n for (_, dst), n in counts.items() if dst == CONVERSION)
-    effects = {}
-    for s in states:
-        p = conversion_probability(states, counts, removed=s)
-        effects[s] = (p, (1.0 - p / base) if base > 0 else 0.0)
-    total = sum(max(e, 0.0) for _, e in effects.values())
-    rows = []
-    for s in states:
-        p, e = effects[s]
-        share = max(e, 0.0) / total if total > 0 else 0.0
-        rows.append((s, touches[s], p, e, share, share * conversions))
-    return spark.createDataFrame(rows, RESULT_SCHEMA)
-
-
-def channel_markov_removal_effect(spark: SparkSession, data_dir: str,
-                                  max_states: int = 200) -> DataFrame:
+def removal_effects(touches: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Removal effect and credit of each channel.
+
+    ``conversion_probability`` is what is left of the conversion rate without
+    the channel; ``credit_share`` divides the effects by their sum, and
+    ``attributed_conversions`` hands out the observed conversions that way.
+    Without any conversion all of them are 0.
+    """
+    paths = touches.join(outcome, "userid", "left").withColumn(
+        "converted", F.coalesce("converted", F.lit(False)))
+    users = paths.groupBy("userid").agg(F.first("converted").alias("converted")).agg(
+        F.count(F.lit(1)).alias("users"), F.count_if("converted").alias("conversions"))
+    channels = paths.groupBy("channel").agg(F.sum("touches").alias("touches"),
+                                            F.count_if("converted").alias("lost"))
+    total = channels.agg(F.sum("lost").alias("all_lost"))
+    share = F.coalesce(F.try_divide(F.col("lost"), F.col("all_lost")), F.lit(0.0))
+    # users and total are one row each
+    return channels.join(users).join(total).select(
+        "channel", "touches",
+        ((F.col("conversions") - F.col("lost")) / F.col("users")).alias("conversion_probability"),
+        F.coalesce(F.try_divide(F.col("lost"), F.col("conversions")), F.lit(0.0)).alias("removal_effect"),
+        share.alias("credit_share"), (share * F.col("conversions")).alias("attributed_conversions"))
+
+
+def channel_markov_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removal-effect attribution of promoter outcomes to channels."""
-    touches = labelled_touches(_usc(spark, data_dir), _st(spark, data_dir), max_states)
-    checkpoint_root(spark)
-    # the labelled touches feed three aggregations; write them once
-    touches = touches.checkpoint(eager=True)
-    nps = read_table(spark, data_dir, "nps")
-    per_state = touches.groupBy("state").agg(F.count(F.lit(1)).alias("n"))
-    return removal_effects(spark, transition_counts(touches, nps), per_state)
-
+    return removal_effects(labelled_touches(_usc(spark, data_dir)),
+                           outcomes(read_table(spark, data_dir, "nps")))

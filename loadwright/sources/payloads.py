@@ -17,28 +17,47 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The declared payload layout: daily entries with their epoch time and the
-#: day, minimum and maximum temperatures.
-FORECAST_LAYOUT = ("daily ARRAY<STRUCT<dt: BIGINT, "
-                   "temp: STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>>>")
+#: What the jobs use of a daily entry: its epoch time and the day, minimum and
+#: maximum temperatures. Epoch seconds may be written as decimals.
+DAY_LAYOUT = "dt DOUBLE, temp STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>"
+#: JSON as the standard has it; the reader would also take single quotes.
+STRICT = {"allowSingleQuotes": "false"}
 
 SECONDS_PER_DAY = 86400
+#: Epoch seconds of the last day that a DATE shows with four digits, and of the first.
+FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
+
+
+def json_value(body: Column) -> Column:
+    """The body's text as one JSON value; NULL when it is none, or more than one.
+
+    The reader stops after the first value it finds, so the body is read as
+    the content of a list, which must then have exactly one element.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")), "v ARRAY<STRING>", STRICT)["v"]
+    return F.when((F.size(wrapped) == 1) & body.rlike(r"\S"), F.coalesce(wrapped[0], F.lit("null")))
 
 
 def parsed_daily(body: Column) -> Column:
-    """The body's ``daily`` array under ``FORECAST_LAYOUT``; NULL when the body
-    is not JSON, not an object, or has no ``daily`` array."""
-    return F.from_json(body, FORECAST_LAYOUT)["daily"]
+    """The body's ``daily`` array under ``DAY_LAYOUT``; NULL when the body is not
+    one JSON object or has no ``daily`` array. An element that is no object, or
+    has a member of another type, has NULL there."""
+    wrapped = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")),
+                          "v ARRAY<STRUCT<daily: ARRAY<STRING>>>", STRICT)["v"]
+    days = F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0))["daily"])
+    return F.transform(days, lambda day: F.from_json(day, DAY_LAYOUT, STRICT))
 
 
 def is_json_value(body: Column) -> Column:
-    """True when the body parses as JSON at all."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the body parses as one JSON value."""
+    return json_value(body).isNotNull()
 
 
 def epoch_to_utc_date(seconds: Column) -> Column:
-    """UTC calendar day of epoch seconds (independent of the session zone)."""
-    return F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int"))
+    """UTC calendar day of epoch seconds (independent of the session zone); NULL
+    for times that no calendar shows, such as milliseconds taken for seconds."""
+    days = F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.floor(seconds / SECONDS_PER_DAY))
+    return F.date_from_unix_date(days.cast("int"))
 
 
 def epoch_to_local_date(seconds: Column, offset_seconds: Column) -> Column:
@@ -61,9 +80,10 @@ def forecast_rows(usable: DataFrame, keep: tuple[str, ...] = (
     """One row per daily element at position >= 1 of each usable payload."""
     exploded = usable.select(*keep, F.posexplode("daily").alias("pos", "d"))
     return (exploded.where(F.col("pos") >= 1)
+            .withColumn("dt", F.floor("d.dt").cast("long"))
             .select(*keep, F.col("pos").cast("int").alias("pos"),
-                    F.col("d.dt").alias("dt"),
-                    epoch_to_utc_date(F.col("d.dt")).alias("date"),
+                    F.col("dt"),
+                    epoch_to_utc_date(F.col("dt")).alias("date"),
                     F.col("d.temp.day").alias("temp"),
                     F.col("d.temp.min").alias("min_temp"),
                     F.col("d.temp.max").alias("max_temp")))

@@ -1,65 +1,39 @@
-import datetime as dt
-from collections import Counter
-
 import pytest
 
-from loadwright.functions.cleaning import clean_label_text
 from loadwright.plans import markov as M
 
 
-def _brute_counts(spark, data_dir):
-    """Walk counts straight from the rows, sorting each user's touches."""
-    usc = spark.read.parquet(f"{data_dir}/user_session_channel.parquet").collect()
-    st = spark.read.parquet(f"{data_dir}/session_timestamp.parquet").collect()
-    nps = spark.read.parquet(f"{data_dir}/nps.parquet").collect()
-    times = {}
-    for r in st:
-        times.setdefault(r.sessionid, []).append(r.ts)
-    touches = {}
-    for r in usc:
-        label = clean_label_text(r.channel) or M.NONE_LABEL
-        for ts in times.get(r.sessionid, [None]):
-            touches.setdefault(r.userid, []).append(
-                (ts is None, ts or dt.datetime.min, r.sessionid, r.channel is None,
-                 r.channel or "", label))
-    latest = {}
-    for r in nps:
-        if r.userid is None or r.score is None or r.created_at is None:
-            continue
-        key = (r.created_at, r.id, r.score)
-        if r.userid not in latest or key > latest[r.userid]:
-            latest[r.userid] = key
-    counts = Counter()
-    for user, ts in touches.items():
-        path = [t[-1] for t in sorted(ts)]
-        counts[(M.START, path[0])] += 1
-        for a, b in zip(path, path[1:]):
-            counts[(a, b)] += 1
-        conv = user in latest and 9 <= latest[user][2] <= 10
-        counts[(path[-1], M.CONVERSION if conv else M.NULL_STATE)] += 1
-    return counts
+def test_effects_of_hand_checked_paths(spark):
+    """Users 1 and 2 convert; removing 'ads' loses both, 'mail' only user 1."""
+    sessions = spark.createDataFrame(
+        [(1, "a", "ads"), (1, "b", "Mail "), (1, "c", "mail"), (2, "d", "ADS"), (3, "e", "ads"),
+         (4, "f", None), (None, "g", "ads")], "userid long, sessionid string, channel string")
+    outcome = spark.createDataFrame([(1, True), (2, True), (3, False)], "userid long, converted boolean")
+    rows = {r.channel: tuple(r)[1:] for r in
+            M.removal_effects(M.labelled_touches(sessions), outcome).collect()}
+    assert rows["ads"] == (3, 0.0, 1.0, pytest.approx(2 / 3), pytest.approx(4 / 3))
+    assert rows["mail"] == (2, 0.25, 0.5, pytest.approx(1 / 3), pytest.approx(2 / 3))
+    assert rows["(none)"] == (1, 0.5, 0.0, 0.0, 0.0)
 
 
-@pytest.mark.parametrize("which", ["sf0001", "odd_dir"])
-def test_transition_counts_match_brute_force(spark, request, which):
-    d = request.getfixturevalue(which)
-    touches = M.labelled_touches(spark.read.parquet(f"{d}/user_session_channel.parquet"),
-                                 spark.read.parquet(f"{d}/session_timestamp.parquet"), 10_000)
-    got = Counter({(r.src, r.dst): r.n for r in M.transition_counts(
-        touches, spark.read.parquet(f"{d}/nps.parquet"))
-        .groupBy("src", "dst").sum("n").withColumnRenamed("sum(n)", "n").collect()})
-    assert got == _brute_counts(spark, d)
+def test_every_one_of_many_labels_has_its_own_result(spark):
+    """Channel i is touched by users 0 to i; all users convert."""
+    sessions = spark.createDataFrame([(u, f"s{u}-{i}", f"channel {i}") for i in range(250)
+                                      for u in range(0, i + 1, 50)],
+                                     "userid long, sessionid string, channel string")
+    outcome = spark.createDataFrame([(u, True) for u in range(0, 250, 50)], "userid long, converted boolean")
+    rows = M.removal_effects(M.labelled_touches(sessions), outcome).collect()
+    assert {r.channel: r.removal_effect for r in rows} == {
+        f"channel {i}": (i // 50 + 1) / 5 for i in range(250)}
 
 
-def test_removal_effects_are_consistent(spark, sf001):
-    rows = M.channel_markov_removal_effect(spark, sf001).collect()
-    assert rows
-    assert abs(sum(r.credit_share for r in rows) - 1.0) < 1e-9
-    assert all(r.conversion_probability >= 0 for r in rows)
+def test_no_conversion_at_all(spark):
+    sessions = spark.createDataFrame([(1, "a", "x")], "userid long, sessionid string, channel string")
+    none = spark.createDataFrame([], "userid long, converted boolean")
+    assert tuple(M.removal_effects(M.labelled_touches(sessions), none).first()) == ("x", 1, 0, 0, 0, 0)
 
 
-def test_chain_solution_on_a_tiny_chain():
-    # start -> a -> conversion half of the time, a -> null otherwise
-    counts = {(M.START, "a"): 2, ("a", M.CONVERSION): 1, ("a", M.NULL_STATE): 1}
-    assert M.conversion_probability(["a"], counts) == pytest.approx(0.5)
-    assert M.conversion_probability(["a"], counts, removed="a") == pytest.approx(0.0)
+def test_credit_of_the_table_adds_up(spark, sf001):
+    rows = M.channel_markov_removal_effect(spark, sf001).collect()
+    assert sum(r.credit_share for r in rows) == pytest.approx(1)
+    assert all(0 <= r.conversion_probability <= 1 and 0 <= r.removal_effect <= 1 for r in rows)

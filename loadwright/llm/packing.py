@@ -47,31 +47,48 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     return split_words(pc.ascii_lower(apart))
 
 
+#: The vocabulary writes each byte as a character: printable ones of Latin-1 as
+#: themselves, the others in order from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = {byte: 256 + at for at, byte in enumerate(
+    byte for byte in range(256) if byte not in _PRINTABLE)}
+
+
+def is_plain(word: str) -> bool:
+    """Whether a word has small letters only, each written as one character."""
+    return word.isalpha() and (word.isascii() or word == word.lower() and is_normalized("NFC", word))
+
+
+def as_bytes(word: str) -> str:
+    """A word as the vocabulary writes its bytes."""
+    return word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_NAMES)
+
+
 class WordTokenizer:
     """Token ids of words; frequent words are tokenised once.
 
     The vocabulary's rules never join characters across ASCII white space, so
-    the ids of a text are those of its words in order. Words of letters alone
-    skip the rules that split words and unify characters.
+    the ids of a text are those of its words in order. Words of small letters
+    go straight to the vocabulary, as the rules before it leave them whole.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.letters = Tokenizer.from_str(definition)
-        self.letters.normalizer = normalizers.Lowercase()
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.model = self.tokenizer.model
         self.rows: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(CACHED_WORDS + 1, np.int64)
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        simple = [word.lower().isalpha() and is_normalized("NFC", word) for word in words]
-        fast, full = (iter(tokenizer.encode_batch_fast(
-            [word for word, x in zip(words, simple) if x == letters], add_special_tokens=False))
-            for tokenizer, letters in ((self.letters, True), (self.tokenizer, False)))
-        found = [next(fast if x else full).ids for x in simple]
+        tokenize = self.model.tokenize
+        found = [[token.id for token in tokenize(as_bytes(word))] if is_plain(word) else None
+                 for word in words]
+        other = [i for i, ids in enumerate(found) if ids is None]
+        for i, encoded in zip(other, self.tokenizer.encode_batch_fast(
+                [words[i] for i in other], add_special_tokens=False)):
+            found[i] = encoded.ids
         counts = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(counts.sum()))
         return flat, counts

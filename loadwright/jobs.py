@@ -15,7 +15,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 JOBS: dict[str, Job] = {
     # daily NPS summary loads and audits
     "nps_daily_upsert": nps.nps_daily_upsert,
-    "nps_daily_checked": nps.nps_daily_checked,
+    "nps_daily_checked": nps.publish_daily_checked,
     "nps_daily_upsert_range": nps.nps_daily_upsert_range,
     "nps_gate_report": nps.nps_gate_report,
     "nps_summary_drift": nps.nps_summary_drift,

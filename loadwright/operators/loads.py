@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from ..functions.ordering import latest_per_key
 from .gates import RowCountCheck
-from .publish import PublishResult, drop_table, publish, quoted, sibling, write_counted
+from .publish import (PublishResult, drop_table, publish, quoted, sibling, table_exists,
+                      write_counted)
 
 
 def coerce_to_schema(df: DataFrame, schema: T.StructType,
@@ -53,17 +54,11 @@ def coerce_to_schema(df: DataFrame, schema: T.StructType,
     return df.select(*cols)
 
 
-def create_like(spark: SparkSession, template: str, name: str) -> str:
-    """Create empty table ``name`` with ``template``'s columns."""
-    spark.sql(f"CREATE TABLE {name} LIKE {template} USING parquet")
-    return name
-
-
 def full_refresh(spark: SparkSession, rows: DataFrame, target: str,
                  checks: Sequence[RowCountCheck] = ()) -> PublishResult:
     """Replace every row of ``target`` with ``rows`` (an empty input empties
     the table), keeping the target's column names and types."""
-    if spark.catalog.tableExists(target):
+    if table_exists(spark, target):
         rows = coerce_to_schema(rows, spark.table(target).schema)
     return publish(spark, rows, target, checks)
 
@@ -158,12 +153,14 @@ def merge_latest_into_partitions(spark: SparkSession, incoming: DataFrame, targe
 
     ``target`` is partitioned by ``partition_col``, a function of the key, so
     all versions of a key share a partition. Only the partitions the
-    incoming rows fall into are read (the semi join prunes the rest), merged
+    incoming rows fall into are read (the scan prunes the rest), merged
     and replaced. ``order`` ranks rows best first over the table's columns.
     """
     current = spark.table(quoted(target))
-    touched = incoming.select(partition_col).distinct()
-    in_touched = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]),
-                              "left_semi")
+    # a table has no more partitions than its catalog lists, so these values are few
+    touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]
+    in_touched = current.where(
+        F.col(partition_col).isin([v for v in touched if v is not None])
+        | (F.col(partition_col).isNull() & F.lit(None in touched)))
     pool = in_touched.unionByName(incoming.select(*current.columns))
     replace_partitions(spark, latest_per_key(pool, keys, order), target)

@@ -10,7 +10,9 @@ Parquet tables in the Spark catalog cannot be updated in place, and a failed
    the backup; if the second rename fails the backup is renamed back.
 
 The stage is dropped in a ``finally`` block, so a failed check or write leaves
-no stage behind and the next run starts clean. The swap assumes a single
+no stage behind and the next run starts clean. A process that is killed between
+the two renames leaves the table under its backup name; ``table_exists``, which
+every load and stream asks first, gives it its own name back. The swap assumes a single
 writer per target (the recurring jobs run one at a time); it is not atomic for
 concurrent readers, which may briefly see the name absent.
 """
@@ -19,11 +21,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from dataclasses import dataclass, field
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from ..session import unique_suffix, work_path
 from .gates import CheckResult, EmptyResult, RowCountCheck, run_checks
@@ -77,12 +81,29 @@ def rename_table(spark: SparkSession, source: str, target: str) -> None:
     spark.sql(f"ALTER TABLE {quoted(source)} RENAME TO {quoted(target)}")
 
 
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether table ``name`` exists, after bringing back what a killed swap left."""
+    if spark.catalog.tableExists(quoted(name)):
+        return True
+    db, table = _split(name)
+    backup = re.compile(re.escape(f"{table}__backup_").lower() + r"\d{20}_\w+")
+    if db and not spark.catalog.databaseExists(db):
+        return False
+    left = [t.name for t in spark.catalog.listTables(f"`{db}`" if db else None)
+            if backup.fullmatch(t.name.lower())]
+    if not left:
+        return False
+    rename_table(spark, f"{db}.{max(left)}" if db else max(left), name)
+    return True
+
+
 def swap_in(spark: SparkSession, stage: str, target: str) -> None:
     """Replace ``target`` by ``stage`` as a whole (stage name disappears)."""
-    if not spark.catalog.tableExists(quoted(target)):
+    if not table_exists(spark, target):
         rename_table(spark, stage, target)
         return
-    backup = sibling(target, "backup")
+    # names in order of time tell the newest of several
+    backup = sibling(target, f"backup_{time.time_ns():020d}")
     rename_table(spark, target, backup)
     try:
         rename_table(spark, stage, target)
@@ -157,8 +178,10 @@ class Workspace:
         full = self.table(name)
         try:
             self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
-        except Exception:
-            # catalogs that only accept folder locations get a copy instead
+        except AnalysisException as refused:
+            # some catalogs accept only folders as locations; they get a copy
+            if "not a directory" not in str(refused).lower():
+                raise
             self.spark.read.parquet(path).write.format("parquet").saveAsTable(full)
         return full
 

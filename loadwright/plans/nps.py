@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from ..functions import nps as N
 from ..functions.ordering import greatest_first, latest_per_key
 from ..operators.gates import GateFailed, RowCountCheck
+from ..operators.loads import full_refresh
 from ..operators.publish import Workspace
 from ..session import unique_suffix
 from ..operators.summary import SummarySpec, maintain_summary
@@ -167,14 +168,20 @@ FROM nps GROUP BY 1, 2
 
 
 def nps_invalid_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that cannot count in a daily score, with the first reason."""
+    """Quarantine the rows that cannot count in a daily score, with the first reason.
+
+    The rows are kept apart, unchanged, in a table of their own.
+    """
     s = F.col("score")
     reason = (F.when(F.col("created_at").isNull(), "no_time")
               .when(s.isNull(), "no_score")
               .when((s < 0) | (s > 10), "out_of_range"))
-    return (_nps(spark, data_dir)
-            .select("id", "created_at", "score", "userid", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    bad = (_nps(spark, data_dir)
+           .select("id", "created_at", "score", "userid", reason.alias("reason"))
+           .where(F.col("reason").isNotNull()))
+    target = Workspace(spark).table("nps_quarantine")
+    full_refresh(spark, bad, target)
+    return spark.table(target)
 
 
 NPS_INVALID_RESPONSES_SQL = """
@@ -328,7 +335,7 @@ def approx_daily_respondents(spark: SparkSession, data_dir: str,
 
 def nps_summary_replaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old summary rows the next daily upsert will delete."""
-    days = _nps(spark, data_dir).select(day_of().alias("date"))
+    days = _nps(spark, data_dir).select(day_of().alias("date")).distinct()
     return (read_table(spark, data_dir, "nps_summary")
             .join(days, "date", "left_semi").select("date", "nps"))
 
@@ -454,22 +461,30 @@ def nps_daily_upsert_range(spark: SparkSession, data_dir: str,
     return spark.table(target)
 
 
-def nps_daily_checked(spark: SparkSession, data_dir: str,
-                      min_input: int = MIN_INPUT_ROWS,
-                      min_stage: int = MIN_STAGE_ROWS) -> DataFrame:
+def publish_daily_checked(spark: SparkSession, data_dir: str,
+                          min_input: int = MIN_INPUT_ROWS,
+                          min_stage: int = MIN_STAGE_ROWS) -> DataFrame:
     """All-rows daily NPS upsert between the input and output gates.
 
-    Returns the summary as it stands after the run: updated when both gates
-    pass, unchanged when one fails (the failure is logged; use
-    ``maintain_summary`` directly to have it raised).
+    Returns the new summary. Raises ``GateFailed``, which names the check, what
+    it observed and its minimum, when a gate fails; nothing changes then.
     """
     _, target, nps_table = _summary_workspace(spark, data_dir)
+    done = maintain_summary(spark, daily_all_rows_spec(target, nps_table, min_input, min_stage))
+    for result in done.input_checks + done.output_checks:
+        log.info("%s", result)
+    return spark.table(target)
+
+
+def nps_daily_checked(spark: SparkSession, data_dir: str,
+                      min_input: int = MIN_INPUT_ROWS,
+                      min_stage: int = MIN_STAGE_ROWS) -> DataFrame:
+    """The summary after ``publish_daily_checked``: the old one if a gate failed."""
     try:
-        maintain_summary(spark, daily_all_rows_spec(target, nps_table,
-                                                    min_input, min_stage))
+        return publish_daily_checked(spark, data_dir, min_input, min_stage)
     except GateFailed as failure:
         log.warning("daily NPS not published: %s", failure)
-    return spark.table(target)
+        return read_table(spark, data_dir, "nps_summary")
 
 
 _ANSWERED_STAGE_SQL = """

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions import nps as N
 from ..functions.cleaning import clean_channel_label
-from ..operators.loads import rebuild_and_swap
+from ..operators.loads import full_refresh, rebuild_and_swap
 from ..operators.paths import neighbour_pairs, ordered_path_chunks, ordered_paths, touch_key
 from ..operators.publish import Workspace
 from ..sources.tables import read_table
@@ -257,14 +257,20 @@ FROM joined GROUP BY 1, 2
 
 
 def sessions_missing_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct session rows without any non-NULL start time, with the reason."""
+    """Quarantine distinct session rows without a start time, with the reason.
+
+    The rows are kept apart, unchanged, in a table of their own.
+    """
     ts_state = (_st(spark, data_dir).groupBy("sessionid")
                 .agg(F.max(F.col("ts").isNotNull()).alias("has_ts")))
     rows = _usc(spark, data_dir).select("userid", "sessionid", "channel").distinct()
     x = rows.join(ts_state, "sessionid", "left")
     reason = F.when(F.col("has_ts").isNull(), "no_row").when(~F.col("has_ts"), "null_ts")
-    return (x.select("userid", "sessionid", "channel", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    bad = (x.select("userid", "sessionid", "channel", reason.alias("reason"))
+           .where(F.col("reason").isNotNull()))
+    target = Workspace(spark).table("sessions_quarantine")
+    full_refresh(spark, bad, target)
+    return spark.table(target)
 
 
 SESSIONS_MISSING_TIMESTAMP_SQL = """

@@ -20,8 +20,9 @@ micro-batch updates four tables:
 
 First touch = min(matched min, unmatched min) and last touch = max(matched
 max, unmatched max). Only the users a batch touches are recomputed, from
-their extremes and their unmatched rows, so a batch costs work proportional
-to the batch, not to a hot user's history. The summary is published as a
+their extremes and their unmatched rows. Each batch still scans the seen rows
+once and writes the extremes, the unmatched rows and the summary anew, so few
+large batches cost less than many small ones. The summary is published as a
 whole after each batch and never empty.
 """
 
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from ..operators.gates import EmptyResult
 from ..operators.loads import upsert_next_state
 from ..operators.paths import touch_key
-from ..operators.publish import Workspace, publish
+from ..operators.publish import Workspace, publish, table_exists
 from ..session import checkpoint_root, unique_suffix
 from .merges import run_available
 
@@ -68,9 +69,10 @@ class ChannelSummaryState:
                           (self.timestamps, SEEN_TIMESTAMPS_DDL)):
             spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
                       f"PARTITIONED BY (batch_id)")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.unmatched} ({UNMATCHED_DDL}) USING parquet")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.summary} ({SUMMARY_DDL}) USING parquet")
-        if not spark.catalog.tableExists(self.extremes):
+        for name, ddl in ((self.unmatched, UNMATCHED_DDL), (self.summary, SUMMARY_DDL)):
+            if not table_exists(spark, name):
+                spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet")
+        if not table_exists(spark, self.extremes):
             empty = spark.createDataFrame([], "userid BIGINT, sessionid STRING, channel STRING, "
                                               "ts TIMESTAMP_NTZ")
             extremes(empty, "mmin", "mmax").write.format("parquet").saveAsTable(self.extremes)

@@ -46,3 +46,35 @@ def test_catalog_names_are_safe_and_distinct():
     a, b = PUB.catalog_name("sheet_übersicht_1"), PUB.catalog_name("sheet_ubersicht_1")
     assert a != b and all(c.isalnum() or c == "_" for c in a)
     assert PUB.catalog_name("plain_name_2") == "plain_name_2"
+
+
+class Killed(BaseException):
+    """Stands for the end of the process: nothing after it runs."""
+
+
+@pytest.mark.parametrize("survived", range(4))
+def test_a_killed_publish_loses_nothing(spark, monkeypatch, survived):
+    """Stop after so many catalog changes; a later run finds the old or new rows."""
+    ws = Workspace(spark)
+    target = ws.create("t", spark.createDataFrame([(1,), (2,)], "x int"))
+    done = []
+
+    def until_killed(real):
+        def step(*args):
+            if len(done) >= survived:
+                raise Killed
+            done.append(args)
+            return real(*args)
+        return step
+
+    with monkeypatch.context() as patch:
+        for name in ("rename_table", "drop_table"):
+            patch.setattr(PUB, name, until_killed(getattr(PUB, name)))
+        try:
+            PUB.publish(spark, spark.createDataFrame([(9,)], "x int"), target)
+        except Killed:
+            pass
+    assert PUB.table_exists(spark, target)
+    assert sorted(r.x for r in spark.table(target).collect()) in ([1, 2], [9])
+    PUB.publish(spark, spark.createDataFrame([(7,)], "x int"), target)
+    assert [r.x for r in spark.table(target).collect()] == [7]

@@ -6,8 +6,8 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import (fetch, forecast, markov, names, nps, replication, sessions, sheets,
-                    streams, summary)
+from .plans import (fetch, forecast, forecast_history, markov, names, nps, replication, sessions,
+                    sheets, streams, summary, users)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +75,8 @@ JOBS: dict[str, Job] = {
     "forecast_extreme_days": forecast.forecast_extreme_days,
     "forecast_unknown_locations": forecast.forecast_unknown_locations,
     "forecast_fetch_health": forecast.forecast_fetch_health,
+    "forecast_fetch_outages": forecast_history.forecast_fetch_outages,
+    "forecast_version_history": forecast_history.forecast_version_history,
     # name lists
     "name_gender_refresh": names.name_gender_refresh,
     "name_lines_parse": names.name_lines_parse,
@@ -90,6 +92,9 @@ JOBS: dict[str, Job] = {
     "nps_replicate_stream": streams.nps_replicate_stream,
     "nps_daily_stream": streams.nps_daily_stream,
     "channel_summary_stream": streams.channel_summary_stream,
+    # users
+    "user_retention_monthly": users.user_retention_monthly,
+    "user_summary_rebuild": users.user_summary_rebuild,
     # fetching
     "fetch_payloads": fetch.fetch_payloads,
 }

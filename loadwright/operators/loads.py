@@ -55,11 +55,13 @@ def coerce_to_schema(df: DataFrame, schema: T.StructType,
 
 
 def full_refresh(spark: SparkSession, rows: DataFrame, target: str,
-                 checks: Sequence[RowCountCheck] = ()) -> PublishResult:
+                 checks: Sequence[RowCountCheck] = (),
+                 defaults: dict[str, Column] | None = None) -> PublishResult:
     """Replace every row of ``target`` with ``rows`` (an empty input empties
-    the table), keeping the target's column names and types."""
+    the table), keeping the target's column names and types. ``defaults`` fill
+    columns that ``rows`` lacks at its end, such as the load time."""
     if table_exists(spark, target):
-        rows = coerce_to_schema(rows, spark.table(target).schema)
+        rows = coerce_to_schema(rows, spark.table(target).schema, defaults)
     return publish(spark, rows, target, checks)
 
 

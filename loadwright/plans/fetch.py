@@ -1,15 +1,15 @@
-"""Landing fetched payloads: each configured URL once, never refetched.
+"""Landing fetched documents: each configured URL once per run.
 
-The configured URLs are anti-joined with everything already landed, so only
-URLs that have not landed are fetched; their responses are appended to an
-append-only table in one write. Landed rows are that table plus whatever
-earlier loads already hold (here the forecast payloads and name-list
-fetches), read in place rather than copied. Running the job again after a
-failure fetches only what is still missing.
+A run is a day. URLs that have not landed in the run yet are fetched and
+appended in one write, so running the job again after a failure fetches only
+what is still missing, while the next day's run fetches everything anew. What
+earlier loads hold is read in place, not copied.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,47 +18,34 @@ from ..session import unique_suffix
 from ..sources.http import FETCH_SCHEMA, fetch_urls
 from ..sources.tables import read_table
 
+LANDED_SCHEMA = f"run_date DATE, {FETCH_SCHEMA}"
+
+
+def land_run(spark: SparkSession, configured: DataFrame, landed: DataFrame, table: str,
+             run_date: dt.date, timeout: float = 30.0) -> int:
+    """Fetch the ``configured`` URLs that have not landed on ``run_date``.
 
-def land_new_payloads(spark: SparkSession, configured: DataFrame, landed: DataFrame,
-                      fetched_table: str, partitions: int = 8,
-                      timeout: float = 30.0) -> int:
-    """Fetch every configured URL that is not in ``landed`` and append the
-    responses to ``fetched_table``; returns the number of URLs fetched."""
-    todo = (configured.select("url").where(F.col("url").isNotNull()).distinct()
-            .join(landed.select("url"), "url", "left_anti"))
+    Appends the responses to ``table`` and returns their number.
+    """
+    done = landed.where(F.col("run_date") == F.lit(run_date)).select("url").distinct()
+    todo = configured.select("url").distinct().join(done, "url", "left_anti")
     seen = Observation(f"fetched_{unique_suffix()}")
-    fetched = fetch_urls(todo, partitions, timeout).observe(seen, F.count(F.lit(1)).alias("n"))
+    fetched = (fetch_urls(todo, spark.sparkContext.defaultParallelism, timeout)
+               .select(F.lit(run_date).alias("run_date"), "*")
+               .observe(seen, F.count(F.lit(1)).alias("n")))
     # written once: the responses are counted as they are written, never recomputed
-    fetched.write.insertInto(fetched_table)
+    fetched.write.insertInto(table)
     return int(seen.get["n"])
 
 
-def landed_from_tables(forecast_payloads: DataFrame, gender_files: DataFrame) -> DataFrame:
-    """Fetches already landed by the forecast and name-list loads."""
-    cols = ["url", "status", "body", F.lit(None).cast("string").alias("error"), "fetched_at"]
-    return forecast_payloads.select(*cols).unionByName(gender_files.select(*cols))
-
-
 def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every configured URL once; URLs already landed are not fetched.
+    """Complete the latest run of the landed fetches; returns all landed rows.
 
-    The configured URLs are those of the forecast and name-list sources, and
-    the fetches those loads hold count as landed. Returns every landed fetch
-    (repeated copies once).
+    Copies of a landed row count once. Without any landed row, the run is today's.
     """
-    payloads = read_table(spark, data_dir, "forecast_payloads")
-    files = read_table(spark, data_dir, "gender_files")
-    ws = Workspace(spark)
-    fetched = ws.table("fetched_payloads")
-    spark.sql(f"CREATE TABLE {fetched} ({FETCH_SCHEMA}) USING parquet")
-    earlier = landed_from_tables(payloads, files)
-    configured = payloads.select("url").unionByName(files.select("url"))
-    land_new_payloads(spark, configured, earlier.unionByName(spark.table(fetched)), fetched)
-    return earlier.unionByName(spark.table(fetched)).dropDuplicates()
-
-
-FETCH_PAYLOADS_SQL = """
-SELECT DISTINCT url, status, body, CAST(NULL AS VARCHAR) AS error, fetched_at FROM (
-  SELECT url, status, body, fetched_at FROM forecast_payloads
-  UNION ALL SELECT url, status, body, fetched_at FROM gender_files)
-"""
+    landed = read_table(spark, data_dir, "fetch_landed")
+    run_date = landed.agg(F.max("run_date")).first()[0] or dt.date.today()
+    table = Workspace(spark).create_empty("fetched", LANDED_SCHEMA)
+    land_run(spark, read_table(spark, data_dir, "fetch_urls"), landed, table, run_date)
+    # one row per key carries the long body, whichever copy comes first
+    return landed.dropDuplicates(["run_date", "url"]).unionByName(spark.table(table))

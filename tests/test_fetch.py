@@ -1,27 +1,37 @@
-import os
+import datetime as dt
 import pathlib
 
 from loadwright.operators.publish import Workspace
-from loadwright.plans.fetch import land_new_payloads
-from loadwright.sources.http import FETCH_SCHEMA
+from loadwright.plans.fetch import LANDED_SCHEMA, fetch_payloads, land_run
 
 
-def test_fetches_each_url_once_and_never_again(spark, scratch_dir):
+def test_each_run_fetches_every_url_once(spark, scratch_dir):
     # made-up name lists served from local files
-    for i in range(3):
-        pathlib.Path(scratch_dir, f"list{i}.csv").write_text(f"name,gender\nN{i},F\n")
-    urls = [pathlib.Path(scratch_dir, f"list{i}.csv").as_uri() for i in range(3)]
-    missing = pathlib.Path(scratch_dir, "absent.csv").as_uri()
-    configured = spark.createDataFrame([(u,) for u in urls + [missing, urls[0]]], "url string")
-    ws = Workspace(spark)
-    landed = ws.table("landed")
-    spark.sql(f"CREATE TABLE {landed} ({FETCH_SCHEMA}) USING parquet")
-    assert land_new_payloads(spark, configured, spark.table(landed), landed, partitions=2) == 4
-    rows = {r.url: r for r in spark.table(landed).collect()}
-    assert len(rows) == 4
-    assert rows[urls[1]].body == "name,gender\nN1,F\n" and rows[urls[1]].error is None
-    assert rows[missing].body is None and rows[missing].error
-    # a second run finds everything landed and fetches nothing
-    os.remove(pathlib.Path(scratch_dir, "list2.csv"))
-    assert land_new_payloads(spark, configured, spark.table(landed), landed, partitions=2) == 0
-    assert spark.table(landed).count() == 4
+    files = [pathlib.Path(scratch_dir, f"list{i}.csv") for i in range(3)]
+    for i, file in enumerate(files):
+        file.write_text(f"name,gender\nN{i},F\n")
+    urls = [f.as_uri() for f in files] + [pathlib.Path(scratch_dir, "absent.csv").as_uri()]
+    configured = spark.createDataFrame([(u,) for u in urls + urls[:1]], "url string")
+    landed = Workspace(spark).create_empty("landed", LANDED_SCHEMA)
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert land_run(spark, configured.where(f"url != '{urls[1]}'"), spark.table(landed), landed, first) == 3
+    # a rerun fetches only what is missing
+    assert land_run(spark, configured, spark.table(landed), landed, first) == 1
+    files[0].write_text("changed")
+    assert land_run(spark, configured, spark.table(landed), landed, first) == 0
+    assert land_run(spark, configured, spark.table(landed), landed, second) == 4
+    rows = {(r.run_date, r.url): r for r in spark.table(landed).collect()}
+    assert len(rows) == 8
+    assert rows[first, urls[0]].body == "name,gender\nN0,F\n"
+    assert rows[second, urls[0]].body == "changed"
+    assert rows[second, urls[3]].body is None and rows[second, urls[3]].error
+
+
+def test_the_latest_run_of_the_table_is_completed(spark, sf0001):
+    rows = fetch_payloads(spark, sf0001).collect()
+    urls = {r.url for r in spark.read.parquet(f"{sf0001}/fetch_urls.parquet").collect()}
+    last = max(r.run_date for r in rows)
+    assert urls <= {r.url for r in rows if r.run_date == last}
+    assert len({(r.run_date, r.url) for r in rows}) == len(rows)
+    plain = [r for r in rows if r.url.startswith("data:text/csv;charset=utf-8,name") and r.status == 200]
+    assert plain and all(r.body.startswith("name,gender") for r in plain)

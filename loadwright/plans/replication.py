@@ -19,7 +19,7 @@ from ..functions.ordering import greatest_first
 from ..operators.loads import merge_latest
 from ..operators.publish import Workspace
 from ..plans.nps import current_responses
-from ..session import unique_suffix, work_path
+from ..session import work_path
 from ..sources.csv_stage import read_csv_typed, stage_csv
 from ..sources.tables import read_table, schema_of, table_path
 
@@ -46,7 +46,7 @@ NPS_SOURCE_EXTRACT_SQL = "SELECT id, created_at, score, userid FROM prod_nps"
 def stage_extract(spark: SparkSession, extract: DataFrame, schema: str, table: str,
                   root: str | None = None) -> DataFrame:
     """Stage the extract as headerless CSV and return it read back typed."""
-    root = root or work_path(spark, "staged", f"csv-{unique_suffix()}")
+    root = root or work_path(spark, "staged", "extracts")
     path = stage_csv(extract.select(*COPY_COLUMNS), root, schema, table)
     return read_csv_typed(spark, path, schema_of("nps"))
 

@@ -19,15 +19,17 @@ end in '%' reach Python, for the shortest round-trip decimal text.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.cleaning import is_bad_percent, percent_to_fraction, strip_currency
 from ..operators.loads import full_refresh
 from ..operators.numbering import number_within_groups
 from ..operators.publish import Workspace
-from ..session import checkpoint_root, unique_suffix, work_path
+from ..session import checkpoint_root, work_path
 from ..sources.tables import read_table
 
 
@@ -170,21 +172,60 @@ def sheet_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     checkpoint_root(spark)
     lines = csv_lines(_targets(spark, data_dir), _grid(spark, data_dir)).checkpoint(eager=True)
-    root = work_path(spark, "staged", f"sheets-{unique_suffix()}")
+    root = work_path(spark, "staged", "sheets")
     stage_csv_lines(lines, root, schema="sheets")
     return lines
 
 
 def stage_csv_lines(lines: DataFrame, root: str, schema: str) -> str:
-    """Write one CSV object per target under ``root/<schema>-<table>/``,
-    replacing an earlier one; lines are ordered by line_no inside it."""
-    keyed = lines.withColumn("key", F.concat(F.lit(f"{schema}-"), F.col("target_table")))
+    """Write one CSV object per target, ``<schema>-<table>`` under ``root``, in order of line_no.
+
+    An earlier object of the same target is replaced; those of others stay.
+    """
+    keyed = lines.withColumn("key", F.concat(F.lit(f"{schema}-"), "target_table"))
     (keyed.repartition("key").sortWithinPartitions("key", "line_no")
      .select("key", "line").write.mode("overwrite").partitionBy("key")
-     .option("encoding", "UTF-8").text(root))
+     .option("partitionOverwriteMode", "dynamic").option("encoding", "UTF-8").text(root))
     return root
 
 
+def column_fields(header: list[str]) -> list[T.StructField]:
+    """Columns named as in the header, with the exact text as their comment.
+
+    Tables tell names apart without regard to case and need one, so a name
+    that is empty or taken gets its position added.
+    """
+    fields, taken = [], {name.lower() for name in header}
+    used: set[str] = set()
+    for position, text in enumerate(header, 1):
+        name = text
+        while not name or name.lower() in used or (name != text and name.lower() in taken):
+            name = f"{name or 'column'}_{position}"
+        used.add(name.lower())
+        fields.append(T.StructField(name, T.StringType(), metadata={"comment": text}))
+    return fields
+
+
+def replace_each(replace: Callable[[Row], None], targets: list[Row], parallel_loads: int) -> list[str]:
+    """Replace all targets, several at once; a failing one doesn't stop the others.
+
+    Returns the replaced tables, or raises all failures once the rest is done.
+    """
+    def attempt(row: Row) -> Exception | None:
+        try:
+            replace(row)
+        except Exception as failure:
+            failure.add_note(f"while loading {row.target_table}")
+            return failure
+        return None
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
+        failures = [x for x in pool.map(attempt, targets) if x]
+    if failures:
+        raise ExceptionGroup("some tabs could not be loaded", failures)
+    return [row.target_table for row in targets]
+
+
 def load_tabs(spark: SparkSession, targets: DataFrame, grid: DataFrame,
               workspace: Workspace, schema: str = "sheets",
               parallel_loads: int = 8) -> tuple[list[str], DataFrame]:
@@ -197,23 +238,33 @@ def load_tabs(spark: SparkSession, targets: DataFrame, grid: DataFrame,
     """
     verdicts, kept = tab_verdicts(targets, grid, materialize=True)
     cells = loaded_cells_from(verdicts, kept).checkpoint(eager=True)
-    root = work_path(spark, "staged", f"{schema}-{unique_suffix()}")
-    stage_csv_lines(csv_lines_from(verdicts, cells), root, schema)
-    accepted = [r.target_table for r in
-                verdicts.where(F.col("reason").isNull()).select("target_table").collect()]
-
-    def replace(table: str) -> str:
-        staged = (spark.read.option("header", True).option("multiLine", True)
+    root = work_path(spark, "staged", f"{schema}-loads")
+    # the reader skips an empty line, but a row of one empty cell is a row
+    lines = csv_lines_from(verdicts, cells).withColumn(
+        "line", F.when(F.col("line") == "", '""').otherwise(F.col("line")))
+    stage_csv_lines(lines, root, schema)
+    accepted = verdicts.where(F.col("reason").isNull()).select("target_table", "header").collect()
+    # folder names escape what a path can't hold, so they are looked up
+    staged_at = {r.key: r.path for r in
+                 spark.read.format("binaryFile").load(root).select("key", "path").collect()}
+
+    def replace(row: Row) -> None:
+        fields = column_fields(row.header)
+        staged = (spark.read.schema(T.StructType(fields)).option("header", True)
+                  .option("multiLine", True)
                   .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0000")
                   .option("emptyValue", "")
-                  .csv(f"{root}/key={schema}-{table}"))
-        full_refresh(spark, staged, workspace.table(table))
-        return table
+                  .csv(staged_at[f"{schema}-{row.target_table}"]))
+        named = staged.select(*(F.coalesce(F.col(quoted_column(f.name)), F.lit(""))
+                                .alias(f.name, metadata=f.metadata) for f in fields))
+        full_refresh(spark, named, workspace.table(row.target_table))
+
+    return replace_each(replace, accepted, parallel_loads), cells
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
-        done = list(pool.map(replace, accepted))
-    return done, cells
+
+def quoted_column(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def sheet_tab_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,27 +277,25 @@ def sheet_tab_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Typed loads: every value cast to the target column's declared type
 
-#: Column types a declaration may use.
-DECLARABLE_TYPES = ("STRING", "BIGINT", "INT", "DOUBLE", "DATE", "TIMESTAMP_NTZ", "BOOLEAN")
-
 REPORT_COLUMNS = ("target_table", "status", "rows", "bad_values", "first_bad_row",
                   "first_bad_column")
 
 
-def value_fits(value: Column, data_type: Column) -> Column:
-    """True when ``value`` is empty (loads as NULL) or casts to ``data_type``."""
+def value_fits(value: Column, data_type: Column, types: list[str]) -> Column:
+    """True when ``value`` is empty or casts to ``data_type``, one of ``types``."""
     fits = F.lit(False)
-    for t in DECLARABLE_TYPES:
-        fits = F.when(F.upper(data_type) == t, value.try_cast(t).isNotNull()).otherwise(fits)
+    for t in types:
+        fits = F.when(data_type == t, value.try_cast(t).isNotNull()).otherwise(fits)
     return (value == "") | fits
 
 
 def typed_cells(cells: DataFrame, declared: DataFrame) -> DataFrame:
     """Cells with their declared type (STRING when undeclared) and fit flag."""
     d = declared.select("target_table", "column_name", F.upper("data_type").alias("data_type"))
+    types = [r[0] for r in d.select("data_type").distinct().collect()]
     x = cells.join(d, ["target_table", "column_name"], "left").withColumn(
         "data_type", F.coalesce(F.col("data_type"), F.lit("STRING")))
-    return x.withColumn("fits", value_fits(F.col("value"), F.col("data_type")))
+    return x.withColumn("fits", value_fits(F.col("value"), F.col("data_type"), [*types, "STRING"]))
 
 
 def typed_load_report(verdicts: DataFrame, typed: DataFrame) -> DataFrame:
@@ -279,23 +328,22 @@ def load_tabs_typed(spark: SparkSession, targets: DataFrame, grid: DataFrame,
     verdicts, kept = tab_verdicts(targets, grid, materialize=True)
     typed = typed_cells(loaded_cells_from(verdicts, kept), declared).checkpoint(eager=True)
     report = typed_load_report(verdicts, typed).checkpoint(eager=True)
+    # one row per loaded target, with the declared type of each of its columns
+    types = typed.groupBy("target_table").agg(F.map_from_entries(F.collect_set(
+        F.struct("column_name", "data_type"))).alias("types"))
     loadable = (report.where(F.col("status") == "loaded").select("target_table")
-                .join(verdicts.select("target_table", "header"), "target_table").collect())
-    types = typed.select("target_table", "column_name", "data_type").distinct()
-
-    def replace(row) -> str:
-        table, header = row.target_table, list(row.header)
-        col_types = {r.column_name: r.data_type for r in
-                     types.where(F.col("target_table") == table).collect()}
-        mine = typed.where(F.col("target_table") == table)
-        wide = (mine.groupBy("row_no").pivot("column_name", header)
-                .agg(F.first("value")))
-        out = wide.select(*[
-            F.when(F.col(f"`{h}`") != "", F.col(f"`{h}`"))
-            .cast(col_types.get(h, "STRING")).alias(h) for h in header])
-        full_refresh(spark, out, workspace.table(table))
-        return table
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel_loads)) as pool:
-        list(pool.map(replace, loadable))
+                .join(verdicts.select("target_table", "header"), "target_table")
+                .join(types, "target_table", "left").collect())
+
+    def replace(row: Row) -> None:
+        mine = typed.where(F.col("target_table") == row.target_table)
+        wide = mine.groupBy("row_no").pivot("pos", list(range(len(row.header)))).agg(F.first("value"))
+        columns = []
+        for at, field in enumerate(column_fields(row.header)):
+            kind, value = (row.types or {}).get(row.header[at], "STRING"), F.col(f"`{at}`")
+            typed_value = value if kind == "STRING" else F.when(value != "", value).cast(kind)
+            columns.append(typed_value.alias(field.name, metadata=field.metadata))
+        full_refresh(spark, wide.select(*columns), workspace.table(row.target_table))
+
+    replace_each(replace, loadable, parallel_loads)
     return report.select(*REPORT_COLUMNS)

@@ -141,3 +141,59 @@ def test_staged_csv_objects_keep_line_order(spark, sf001, scratch_dir):
         with open(files[0], encoding="utf-8") as fh:
             text = fh.read()
         assert text == "".join(line + "\n" for _, line in sorted(rows))
+
+
+GRID = "sheet string, tab string, tab_index int, row_no bigint, cells array<string>"
+TARGETS = ("sheet string, tab string, target_table string, header_line int, remove_dollar_comma int, "
+           "rate_to_float int")
+
+
+def test_published_tables_keep_blank_rows_and_header_names(spark):
+    grid = spark.createDataFrame([
+        ("s", "one", 0, 1, ["note"]), ("s", "one", 0, 2, [""]), ("s", "one", 0, 3, ["x\ny"]),
+        ("s", "one", 0, 4, [""]),
+        ("s", "two", 1, 1, ["Amount", "amount", ""]), ("s", "two", 1, 2, ["1", "", "3,4"])], GRID)
+    targets = spark.createDataFrame([("s", "one", "a:b", 1, 0, 0), ("s", "two", "c=d", 1, 0, 0)], TARGETS)
+    ws = Workspace(spark)
+    assert sorted(SH.load_tabs(spark, targets, grid, ws)[0]) == ["a:b", "c=d"]
+    one, two = spark.table(ws.table("a:b")), spark.table(ws.table("c=d"))
+    assert one.columns == ["note"] and sorted(r.note for r in one.collect()) == ["", "", "x\ny"]
+    assert two.columns == ["Amount", "amount_2", "column_3"]
+    assert [f.metadata["comment"] for f in two.schema] == ["Amount", "amount", ""]
+    assert [tuple(r) for r in two.collect()] == [("1", "", "3,4")]
+
+
+def test_staging_replaces_only_its_own_objects(spark, scratch_dir):
+    def lines(*rows):
+        return spark.createDataFrame(rows, "target_table string, line_no long, line string")
+
+    SH.stage_csv_lines(lines(("a", 0, "old"), ("b", 0, "kept")), scratch_dir, "s")
+    SH.stage_csv_lines(lines(("a", 0, "new")), scratch_dir, "s")
+    assert {(r.key, r.value) for r in spark.read.text(scratch_dir).collect()} == {
+        ("s-a", "new"), ("s-b", "kept")}
+
+
+def test_a_failing_target_does_not_stop_the_others(spark):
+    from pyspark.sql import Row
+
+    done = []
+
+    def replace(row):
+        if row.target_table == "bad":
+            raise ValueError("no")
+        done.append(row.target_table)
+
+    with pytest.raises(ExceptionGroup) as failures:
+        SH.replace_each(replace, [Row(target_table=t) for t in ("a", "bad", "c")], 1)
+    assert done == ["a", "c"] and len(failures.value.exceptions) == 1
+
+
+def test_typed_load_takes_any_declared_type(spark):
+    grid = spark.createDataFrame([("s", "a", 0, 1, ["item", "price"]), ("s", "a", 0, 2, ["", "3.50"])], GRID)
+    targets = spark.createDataFrame([("s", "a", "prices", 1, 0, 0)], TARGETS)
+    declared = spark.createDataFrame([("prices", "price", "DECIMAL(10,2)")],
+                                     "target_table string, column_name string, data_type string")
+    ws = Workspace(spark)
+    assert SH.load_tabs_typed(spark, targets, grid, declared, ws).first().status == "loaded"
+    row = spark.table(ws.table("prices")).first()
+    assert row.item == "" and str(row.price) == "3.50"

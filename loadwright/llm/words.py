@@ -41,6 +41,22 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text",
                 yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Join batches that are sorted by ``key`` so that no group is cut in two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        last = int(np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[-1])
+        if last or held and held[-1].column(key)[0].as_py() != keys[0]:
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Offsets of each text's words, and all words in order. NULL has no words."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))

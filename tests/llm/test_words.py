@@ -3,7 +3,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from loadwright.llm.words import hash_texts, slices, split_words, windows
+from loadwright.llm.words import hash_texts, slices, split_words, whole_groups, windows
 
 TEXTS = ["one two", "two", None, "", " \t", "\x0bthree one\r\n", "é\x1cx y two", "two", "a" * 3000]
 
@@ -36,3 +36,12 @@ def test_slices_keep_all_rows():
     batch = pa.record_batch([pa.array(TEXTS)], ["text"])
     parts = list(slices([batch], size=10))
     assert len(parts) > 2 and [t for p in parts for t in p.column(0).to_pylist()] == TEXTS
+
+
+def test_groups_stay_whole():
+    keys = [1, 1, 2, 3, 3, 3, 3, 3, 4, 5, 5]
+    for size in (1, 2, 3, 4, 11):
+        batches = [pa.record_batch([pa.array(keys[i:i + size])], ["k"]) for i in range(0, len(keys), size)]
+        parts = [t.column("k").to_pylist() for t in whole_groups(batches, "k")]
+        assert sum(parts, []) == keys
+        assert all(not set(a) & set(b) for a, b in zip(parts, parts[1:]))

@@ -2,8 +2,10 @@
 
 Fixed masks pick some positions of a short window and ignore the rest, so a
 window with changed words still gives the hash of the unchanged one. Hashes of
-documents and benchmark items are joined; around each hit the whole item is laid
-over the document and the equal words are counted. Everything is Spark SQL.
+documents and benchmark items are joined; at each hit the item is laid over the
+document and the equal words are counted. Where words or lines are missing or
+added, the rest of an item stands at another offset, so offsets nearby count
+together; a long part of an item is enough as well. Everything is Spark SQL.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from loadwright.llm.quality import let
 #: Positions that count in a window of eight words.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 4, 7))
 SPAN = 8
-#: Share of an item's words that must stand in the document, in place.
+#: Share of an item's words that must stand in the document.
 SHARE = 0.6
+#: So many words of an item in a row, one of them changed, are a passage by themselves.
+PART = 13
 #: Benchmark hashes are broadcast up to this number, and shuffled beyond it.
 BROADCAST_HASHES = 500_000
 
@@ -51,19 +55,40 @@ def _item_seeds(item: Column, short: list[int]) -> Column:
     return seeds
 
 
-def _overlap(words: Column, candidate: Column) -> Column:
-    """How many words of the item stand in the document where it is laid."""
-    return F.size(F.filter(
-        F.transform(candidate["item"], lambda word, at: F.coalesce(
-            F.get(words, candidate["start"] + at) == word, F.lit(False))), lambda same: same))
+def _stands(words: Column, found: Column, start: Column, at: Column) -> Column:
+    """Whether word ``at`` of the item stands in the document if the item begins at ``start``."""
+    return F.coalesce(F.get(words, start + at) == F.get(found["item"], at), F.lit(False))
+
+
+def _best(words: Column, found: Column) -> Column:
+    """(matched, start) of the offset at which most words of the item stand."""
+    return F.array_max(F.transform(found["starts"], lambda start: F.struct(
+        F.size(F.filter(found["item"], lambda _, at: _stands(words, found, start, at)))
+        .alias("matched"), start.alias("start"))))
+
+
+def _joined(words: Column, found: Column) -> Column:
+    """How many words of the item stand at any offset nearby, next to another that does."""
+    return F.size(F.filter(found["item"], lambda _, at: F.exists(
+        found["nearby"], lambda start: _stands(words, found, start, at)
+        & (_stands(words, found, start, at - 1) | _stands(words, found, start, at + 1)))))
+
+
+def _has_part(words: Column, found: Column) -> Column:
+    """Whether PART words of the item stand in a row, at most one of them changed."""
+    part = "|".join("1" * at + "." + "1" * (PART - 1 - at) for at in range(PART))
+    return F.exists(found["starts"], lambda start: F.array_join(F.transform(
+        found["item"], lambda _, at: F.when(_stands(words, found, start, at), "1").otherwise("0")),
+        "").rlike(part))
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """Add ``passages`` to ``docs``: (item_id, start, matched, item_words) found in each text.
 
-    An item is found where at least ``share`` of its words stand in the text in
-    their places; ``start`` is the word at which the item begins (negative if
-    the text starts within it). NULL and empty texts and items match nothing.
+    An item is found where at least ``share`` of its words stand in the text, in
+    place or in parts at most an item's length out of place, or where PART words
+    in a row do, one of them changed. ``start`` is the word at which the item
+    begins by its largest part there (negative if the text starts within it). NULL and empty texts and items match nothing.
     Rows with equal or NULL doc_id are judged by their own texts. Other columns
     are kept.
     """
@@ -79,14 +104,28 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -
     found = (windows.select("doc_id", "w.at", "w.seed")
              .join(seeds, "seed")
              .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
-             .agg(F.first("item").alias("item"))
+             .agg(F.first("item").alias("item")))
+    # offsets are gathered in regions of an item's length; each sees those of both neighbours
+    own = F.floor(F.col("start") / F.size("item"))
+    found = (found.select("*", own.alias("own"), F.explode(F.array(own - 1, own, own + 1)).alias("region"))
+             .groupBy("doc_id", "item_id", "region")
+             .agg(F.first("item").alias("item"), F.collect_list("start").alias("nearby"),
+                  F.collect_list(F.when(F.col("own") == F.col("region"), F.col("start"))).alias("starts"))
+             .where(F.size("starts") > 0)
              .groupBy(F.col("doc_id").alias("_doc"))
-             .agg(F.collect_list(F.struct("item_id", "start", "item")).alias("_candidates")))
-    verified = let(word_hashes(F.col("text")), lambda words: F.filter(
-        F.transform("_candidates", lambda c: F.struct(
-            c["item_id"].alias("item_id"), c["start"].alias("start"),
-            _overlap(words, c).alias("matched"), F.size(c["item"]).alias("item_words"))),
-        lambda c: c["matched"] >= share * c["item_words"]))
+             .agg(F.collect_list(F.struct("item_id", "item", "starts", "nearby")).alias("_candidates")))
+
+    def judge(words: Column, c: Column) -> Column:
+        return let(_best(words, c), lambda best: F.struct(
+            c["item_id"].alias("item_id"), best["start"].alias("start"),
+            F.when(F.size(c["nearby"]) > 1, F.greatest(best["matched"], _joined(words, c)))
+            .otherwise(best["matched"]).alias("matched"),
+            F.size(c["item"]).alias("item_words"), _has_part(words, c).alias("part")))
+
+    verified = let(word_hashes(F.col("text")), lambda words: F.transform(F.filter(
+        F.transform("_candidates", lambda c: judge(words, c)),
+        lambda p: (p["matched"] >= share * p["item_words"]) | p["part"]),
+        lambda p: p.dropFields("part")))
     none = F.array().cast("array<struct<item_id:bigint,start:int,matched:int,item_words:int>>")
     return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
             .select(*docs.columns, F.when(F.col("_candidates").isNotNull(), verified)

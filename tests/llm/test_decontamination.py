@@ -60,3 +60,15 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert remove_contaminated(docs, items).count() == 1
     assert remove_contaminated(docs.where("false"), items).count() == 0
+
+
+def test_parts_and_missing_words(spark):
+    """Items are found without a word or line in the middle, and by a long part alone."""
+    # made-up passages
+    item = [f"w{i}" for i in range(50)]
+    texts = {1: item[:24] + item[25:], 2: item[:18] + item[30:], 3: item[:14], 4: item[:6] + ["x"] + item[7:13],
+             5: item[:9], 6: item[:9] + ["x"] * 500 + item[20:29], 7: item[:10] + item[14:24] + item[28:38] + item[42:]}
+    docs = spark.createDataFrame([(d, " ".join(["a", "b", *t, "c"])) for d, t in texts.items()],
+                                 "doc_id long, text string")
+    found = find_passages(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"] for r in found.collect() if r["passages"]} == {1, 2, 3, 4, 7}

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.quality import let
 
-#: Positions that count in a window of eight words.
+#: Positions that count in a window of eight words. Wherever the changed words are,
+#: a window stays whole if all words of an item of 8 are equal, 92 % of an item of
+#: 9 or more, or 82 % of one of 20 or more; with more changes some items are missed.
 MASKS = ((0, 1, 3, 6, 7), (0, 2, 3, 4, 7))
 SPAN = 8
 #: Share of an item's words that must stand in the document.
@@ -88,7 +90,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -
     An item is found where at least ``share`` of its words stand in the text, in
     place or in parts at most an item's length out of place, or where PART words
     in a row do, one of them changed. ``start`` is the word at which the item
-    begins by its largest part there (negative if the text starts within it). NULL and empty texts and items match nothing.
+    begins by its largest part there (negative if the text starts within it).
+    With many changed words this depends on where they are: see MASKS. NULL and empty texts and items match nothing.
     Rows with equal or NULL doc_id are judged by their own texts. Other columns
     are kept.
     """

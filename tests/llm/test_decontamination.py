@@ -1,6 +1,7 @@
 import re
 
-from loadwright.llm.decontamination import find_passages, leaked_passages, remove_contaminated
+from loadwright.llm.decontamination import (MASKS, SPAN, find_passages, leaked_passages,
+                                           remove_contaminated)
 
 
 def words(text):
@@ -72,3 +73,24 @@ def test_parts_and_missing_words(spark):
                                  "doc_id long, text string")
     found = find_passages(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
     assert {r["doc_id"] for r in found.collect() if r["passages"]} == {1, 2, 3, 4, 7}
+
+
+def fewest_changes(length):
+    """The least number of changed words that leaves no masked window of an item whole."""
+    least = {(): 0}
+    for _ in range(length):
+        longer = {}
+        for last, changes in least.items():
+            for changed in (0, 1):
+                window = (*last, changed)
+                if len(window) < SPAN or all(any(window[k] for k in mask) for mask in MASKS):
+                    key = window[-(SPAN - 1):]
+                    longer[key] = min(longer.get(key, length), changes + changed)
+        least = longer
+    return min(least.values())
+
+
+def test_stated_share_is_always_found():
+    for length in range(SPAN, 120):
+        share = 1 if length == SPAN else .92 if length < 20 else .82
+        assert length - fewest_changes(length) < share * length

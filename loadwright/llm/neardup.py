@@ -235,6 +235,11 @@ def group_documents(docs: DataFrame) -> DataFrame:
     verdict. Rows without doc_id are linked as well, but never give a component
     its id; if no row does, all are kept. Other columns are left out.
     """
+    return _grouped(docs).drop("text_key")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``group_documents`` with text_key, which tells rows of one doc_id apart."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     signed = texts.mapInArrow(_sign, "doc_id bigint, text_key bigint, n_shingles bigint, "
@@ -252,15 +257,17 @@ def group_documents(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("least"))
     component_id = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return (placed.join(least, "component", "left")
-            .select("doc_id", "n_shingles", component_id.alias("component_id"))
+            .select("doc_id", "text_key", "n_shingles", component_id.alias("component_id"))
             .withColumn("kept", F.col("component_id").isNull()
                         | F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``group_documents`` keeps, columns unchanged."""
-    dropped = group_documents(docs).where("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    dropped = _grouped(docs).where("NOT kept").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id"))
+                     & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

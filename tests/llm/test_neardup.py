@@ -74,6 +74,12 @@ def test_rows_without_id(spark):
     assert got == {(1, 4, False), (1, 4, True), (1, None, True), (0, None, True)}
 
 
+def test_rows_of_one_id_are_dropped_by_their_texts(spark):
+    rows = [(None, "a b c"), (4, "a b c"), (None, "q"), (5, "only here"), (5, "a b c"), (None, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(4, "a b c"), (None, "q"), (5, "only here"), (None, None)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(40)] + [(7, 7), (300, 300)]
     got = {r["node"]: r["component"] for r in

@@ -20,7 +20,6 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,9 @@ from loadwright.llm.words import pack_planes, slices, spans, unpack_planes
 from loadwright.session import unique_suffix, work_path
 
 #: Texts aligned together take about so many bytes.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 6 << 20
+#: Texts of about so many units take their links at once.
+BLOCK_UNITS = 200_000
 
 #: How byte-level vocabularies of this kind cut a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -45,24 +46,29 @@ ALIGNED = ("chunk bigint, digest binary, n_a bigint, n_b bigint, n_groups bigint
            "groups_sha256 string, links binary, pairs array<bigint>, counts array<bigint>")
 
 
+def read_byte_pairs(path: str) -> dict[bytes, int]:
+    """Ids of a byte-level vocabulary's tokens, without special ones."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)
+    special = {token["id"] for token in model["added_tokens"]}
+    # the vocabulary writes each byte as a character: printable ones of Latin-1 as
+    # themselves, the others in order from 256 on
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {bytes(map(byte.__getitem__, token)): i
+            for token, i in model["model"]["vocab"].items() if i not in special}
+
+
 class BytePairs:
     """A byte-level vocabulary: ids of texts, and the bytes of each id."""
 
-    def __init__(self, definition: str):
+    def __init__(self, vocabulary: dict[bytes, int]):
         import tiktoken
 
-        model = json.loads(definition)
-        special = {token["id"] for token in model["added_tokens"]}
-        # the vocabulary writes each byte as a character: printable ones of Latin-1 as
-        # themselves, the others in order from 256 on
-        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        others = sorted(set(range(256)) - set(printable))
-        byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        vocabulary = {bytes(map(byte.__getitem__, token)): i
-                      for token, i in model["model"]["vocab"].items() if i not in special}
         self.encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=vocabulary,
                                           special_tokens={})
-        self.tokens = [b""] * (max([*vocabulary.values(), *special]) + 1)
+        self.tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.tokens[i] = token
 
@@ -109,6 +115,13 @@ class Ragged:
         self.counts = np.where(units, self.counts, 0)
 
 
+def merge_ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The different values of two ascending arrays, in order."""
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    return both[np.flatnonzero(np.diff(both, prepend=-1))]
+
+
 def cut_units(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Texts with a space before them, cut into units that tokenise alone as in the text.
 
@@ -125,7 +138,7 @@ def cut_units(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     wide = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
     odd = (before < 33) | (after < 33) | wide[after] | (before > 127) & (wide[raw[at - 2]]
                                                                          | wide[raw[at - 3]])
-    edges = np.union1d(at[~odd], ends).astype(np.int32)
+    edges = merge_ends(at[~odd], ends).astype(np.int32)
     units = pa.Array.from_buffers(pa.string(), len(edges) - 1, [None, pa.py_buffer(edges),
                                                                 texts.buffers()[2]])
     return np.searchsorted(edges, ends), units
@@ -154,13 +167,14 @@ def align_chunk(texts: pa.Array, times: np.ndarray, first: BytePairs, second: Pi
         zero_copy_only=False)
     a.keep(same), b.keep(same)
     # between two neighbouring ends lie bytes of one token on each side: a link
-    links = np.union1d(a.ends, b.ends)
+    links = merge_ends(a.ends, b.ends)
     common = np.intersect1d(a.ends, b.ends, assume_unique=True)
     borders = np.cumsum(np.where(same, pc.binary_length(plain).to_numpy(), 0))
     before = np.concatenate([[0], np.searchsorted(links, borders, "right")])
     width = len(second.tokens)
-    pairs, pair = np.unique(a.ids[np.searchsorted(a.ends, links)] * width
-                            + b.ids[np.searchsorted(b.ends, links)], return_inverse=True)
+    coded = pa.array(a.ids[np.searchsorted(a.ends, links)] * width
+                     + b.ids[np.searchsorted(b.ends, links)]).dictionary_encode()
+    pairs, pair = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     per_unit = {"n_a": a.counts, "n_b": b.counts, "n_links": np.diff(before),
                 "n_groups": np.diff(np.searchsorted(common, borders, "right"), prepend=0)}
     whole = np.diff(np.concatenate([[0], np.cumsum(~same[at])])[ends]) == 0
@@ -172,33 +186,44 @@ def align_chunk(texts: pa.Array, times: np.ndarray, first: BytePairs, second: Pi
     offsets = np.frombuffer(written.buffers()[1], np.int32, len(written) + 1)[items]
     groups = pa.Array.from_buffers(pa.binary(), len(units), [None, pa.py_buffer(offsets),
                                                              written.buffers()[2]])
-    # texts take their units' groups in order, a part of the chunk at a time
-    digests = []
-    for start in range(0, len(texts), 2000):
-        edge = ends[start:start + 2001]
-        taken = groups.take(pa.array(at[edge[0]:edge[-1]]))
-        place = np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1)[edge - edge[0]].tolist()
+    # texts take the groups and links of their units, some of the chunk's texts at a time
+    digests, held, counts = [], [], np.zeros(len(pairs), np.int64)
+    block = np.flatnonzero(np.diff(ends[:-1] // BLOCK_UNITS, prepend=-1, append=-1))
+    for start, end in zip(block, [*block[1:], len(texts)]):
+        own, edge = at[ends[start]:ends[end]], ends[start:end + 1] - ends[start]
+        taken = groups.take(pa.array(own))
+        place = np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1)[edge].tolist()
         raw = memoryview(taken.buffers()[2] or b"")
         digests += [hashlib.sha256(raw[x:y - 1]).hexdigest() for x, y in zip(place, place[1:])]
-
-    # each text's different pairs, with how often it has them
-    row = np.repeat(np.arange(len(texts)), np.diff(ends))
-    unit, often = np.unique((row * len(units) + at)[whole[row]], return_counts=True)
-    row, unit = np.divmod(unit, len(units))
-    n = np.diff(before)[unit]
-    key = np.repeat(row, n) * len(pairs) + pair[spans(before[unit], n)]
+        row = np.repeat(np.arange(end - start), np.diff(edge))
+        row, linked, often = count_links(row, own, whole[start:end], before, pair, len(pairs))
+        counts += np.bincount(linked, times[start + row], len(pairs)).astype(np.int64)
+        steps = np.empty(len(row), LINKS)
+        steps["times"], steps["step"] = often, linked
+        same_text = np.flatnonzero(row[1:] == row[:-1]) + 1
+        steps["step"][same_text] -= linked[same_text - 1].astype(np.uint32)
+        edge = np.searchsorted(row, np.arange(end - start + 1))
+        held += [pack_planes(steps[x:y]) for x, y in zip(edge, edge[1:])]
+    return out | {"whole": whole, "groups_sha256": digests, "links": held, "pairs": pairs,
+                  "counts": counts}
+
+
+def count_links(row: np.ndarray, unit: np.ndarray, whole: np.ndarray, before: np.ndarray,
+                pair: np.ndarray, n_pairs: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different pairs in order, with how often it has them.
+
+    ``unit`` is the unit at each place and ``row`` its text; unit u has the pairs
+    from ``before[u]`` on. Texts that are not ``whole`` have none.
+    """
+    width = len(before)
+    unit, often = np.unique((row * width + unit)[whole[row]], return_counts=True)
+    row, unit = np.divmod(unit, width)
+    n = before[unit + 1] - before[unit]
+    key = np.repeat(row, n) * n_pairs + pair[spans(before[unit], n)]
     order = np.argsort(key, kind="stable")
     key, often = key[order], np.repeat(often, n)[order]
     new = np.flatnonzero(np.diff(key, prepend=-1))
-    row, pair = np.divmod(key[new], max(len(pairs), 1))
-    held = np.empty(len(new), LINKS)
-    held["times"] = np.add.reduceat(often, new) if len(new) else 0
-    held["step"] = np.diff(pair, prepend=0) * (np.diff(row, prepend=-1) == 0) + pair * (
-        np.diff(row, prepend=-1) != 0)
-    edge = np.searchsorted(row, np.arange(len(texts) + 1))
-    return out | {"whole": whole, "groups_sha256": digests, "pairs": pairs,
-                  "links": [pack_planes(held[x:y]) for x, y in zip(edge, edge[1:])],
-                  "counts": np.bincount(pair, times[row], len(pairs)).astype(np.int64)}
+    return *np.divmod(key[new], max(n_pairs, 1)), np.add.reduceat(often, new) if len(new) else new
 
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -221,8 +246,8 @@ def align_texts(texts: DataFrame, first: str, second: str) -> DataFrame:
     without digest that lists the chunk's pairs with the documents that hold them.
     """
     context = texts.sparkSession.sparkContext
-    with open(first, encoding="utf-8") as a, open(second, "rb") as b:
-        shipped = context.broadcast((a.read(), b.read()))
+    with open(second, "rb") as model:
+        shipped = context.broadcast((read_byte_pairs(first), model.read()))
     schema = pa.schema([("chunk", pa.int64()), ("digest", pa.binary()),
                         *((name, pa.int64()) for name in ("n_a", "n_b", "n_groups", "n_links")),
                         ("groups_sha256", pa.string()), ("links", pa.binary()),

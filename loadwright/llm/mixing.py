@@ -27,6 +27,8 @@ SOURCE_WEIGHTS = (1, 2, 3)
 LONG_SHARE = 0.005
 #: Ranges into which the ranks of a source are cut.
 RANGES = 4096
+#: A source's documents meet its figures in so many places.
+PLACES = 128
 
 
 def weigh_sources(sizes: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS) -> DataFrame:
@@ -69,7 +71,7 @@ def draw(docs: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES) -> D
     plan = _matched(targets, weighed).select("source", "target", "_favoured", "_words")
     expected = F.col("target") * F.col("favour") / F.nullif("_favoured", F.lit(0))
     odds = F.col("chance") * (1 - F.col("_part"))
-    ranked = (_matched(docs, plan)
+    ranked = (_informed(docs, plan)
               .withColumn("_expected", F.coalesce(F.least(expected, F.lit(max_copies)), F.lit(0)))
               .withColumn("_whole", F.floor("_expected"))
               .withColumn("_part", F.col("_expected") - F.col("_whole"))
@@ -105,7 +107,7 @@ def draw(docs: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES) -> D
                      (F.col("_rest") - F.col("_taken.words")).alias("_left")))
     # the others: find the range of ranks in which the rest is reached, then the rank
     short = ranked.where(free & ~F.col("_long")).select(
-        "source", "size", "_rank", F.floor(F.col("_rank") * RANGES).alias("_range"))
+        "source", "size", "chance", "_rank", F.floor(F.col("_rank") * RANGES).alias("_range"))
     upto = F.sum("_sum").over(over.orderBy("_range"))
     ranges = _matched(short.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
                       .withColumn("_upto", upto), first)
@@ -113,7 +115,7 @@ def draw(docs: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES) -> D
                             & (F.col("_upto") - F.col("_sum") <= F.col("_left")))
                .select("source", "_left", F.col("_range").alias("_last"),
                        (F.col("_upto") - F.col("_sum")).alias("_below")))
-    near = (_matched(short, reached).where("_range = _last")
+    near = (_informed(short, reached).where("_range = _last")
             .groupBy("source", "_rank").agg(F.sum("size").alias("_sum"),
                                             F.max(F.col("_left") - F.col("_below")).alias("_gap"))
             .withColumn("_miss", F.abs(F.sum("_sum").over(over.orderBy("_rank")) - F.col("_gap")))
@@ -125,17 +127,26 @@ def draw(docs: DataFrame, targets: DataFrame, max_copies: int = MAX_COPIES) -> D
              .otherwise((F.floor(F.col("_rank") * RANGES) < F.col("_last"))
                         | (F.col("_rank") <= F.coalesce("_cut", F.lit(-1)))))
     more = F.coalesce(taken & free, F.lit(False)).cast("long")
-    return (_matched(ranked, cuts)
+    return (_informed(ranked, cuts)
             .withColumn("copies", F.when(size > 0, F.col("_whole") + more).otherwise(0))
             .select(*docs.columns, "copies"))
 
 
 def _matched(rows: DataFrame, by_source: DataFrame) -> DataFrame:
-    """Left join on the source, where NULL is a source too."""
+    """Left join of small tables on the source, where NULL is a source too."""
     other = by_source.withColumnRenamed("source", "_source")
     return rows.join(other, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
+def _informed(docs: DataFrame, by_source: DataFrame) -> DataFrame:
+    """Left join of documents on the source; a large source is dealt out by chance."""
+    other = (by_source.withColumnRenamed("source", "_source")
+             .withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1)))))
+    place = F.floor(F.col("chance") * PLACES).cast("int")
+    return (docs.join(other, F.col("source").eqNullSafe(F.col("_source"))
+                      & (place == F.col("_place")), "left").drop("_source", "_place"))
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_copies: int = MAX_COPIES,
         favour: str = "1", seed: int = 0) -> DataFrame:
     """Choose how often each document enters a mix as large as all ``docs`` together.
@@ -156,7 +167,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_copies:
         ((random + 0.5) / (1 << 52)).alias("chance")).checkpoint()
     sizes = measured.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = share_out(weigh_sources(sizes, weights).checkpoint(), max_copies)
-    return (_matched(draw(measured, targets, max_copies), targets)
+    return (_informed(draw(measured, targets, max_copies), targets)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("size") * F.col("copies")).alias("taken")))
 

@@ -34,6 +34,7 @@ JOBS: dict[str, Job] = {
     "approx_daily_respondents": nps.approx_daily_respondents,
     "nps_by_touch_channel": sessions.nps_by_touch_channel,
     "nps_by_tenure": sessions.nps_by_tenure,
+    "nps_answer_session": sessions.nps_answer_session,
     # replication
     "nps_source_extract": replication.nps_source_extract,
     "nps_csv_roundtrip": replication.nps_csv_roundtrip,

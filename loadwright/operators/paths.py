@@ -5,12 +5,12 @@ last; sessionid; channel, NULL last). Some users are huge (a crawler may hold
 a large share of all rows), so a window partitioned by user alone would put
 that user's rows into one task.
 
-The helpers here split every user into *buckets* whose key is monotone in the
-touch order: the hour of ``ts`` for timed rows, and the first two characters
-of ``sessionid`` for untimed ones (which sort last, by sessionid). Work that
-needs neighbours runs per (user, bucket); only each bucket's first and last
-element crosses to the per-user step, which therefore sees one small row per
-bucket instead of every touch.
+Neighbour pairs and whole paths are therefore made from blocks of one total
+order (``operators.ordered``): a frequent user fills several blocks, and only
+each block's first and last element, or its sorted part of the path, crosses to
+the per-user step. Path chunks are cut by time instead, so that they stay the
+same from run to run: a chunk is the hour of ``ts`` for timed rows, and the first
+two characters of ``sessionid`` for untimed ones (which sort last, by sessionid).
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import nulls_last_key
+from .ordered import BLOCK, deal_in_order
 
 BUCKET_COLS = ("_b_untimed", "_b_hour", "_b_prefix")
 
@@ -39,11 +40,6 @@ def with_buckets(df: DataFrame, ts: str = "ts",
         F.when(untimed, F.substring(F.col(sessionid), 1, 2)).alias("_b_prefix"))
 
 
-def _bucket_order():
-    return [F.col("_b_untimed").asc(), F.col("_b_hour").asc_nulls_last(),
-            F.col("_b_prefix").asc_nulls_last()]
-
-
 def _touch_order(ts: str, sessionid: str, channel: str):
     return [F.col(ts).asc_nulls_last(), F.col(sessionid).asc(),
             F.col(channel).asc_nulls_last()]
@@ -51,21 +47,22 @@ def _touch_order(ts: str, sessionid: str, channel: str):
 
 def neighbour_pairs(joined: DataFrame, user: str = "userid", ts: str = "ts",
                     sessionid: str = "sessionid", channel: str = "channel",
-                    value: str | None = None) -> DataFrame:
+                    value: str | None = None, blocks: int | None = None) -> DataFrame:
     """Every pair of consecutive touches: (user, from_channel, to_channel).
 
     Touches are ordered by (ts, sessionid, channel); the pair holds the
     ``value`` column of the two touches (the channel itself by default).
-    Pairs inside a bucket come from ``lead`` over (user, bucket); pairs that
-    straddle two buckets join the last touch of one bucket with the first
-    touch of the next non-empty bucket of the same user.
+    Pairs inside a block come from ``lead`` over (user, block); pairs that
+    straddle two blocks join the last touch of one with the user's first touch
+    in the next.
     """
     value = value or channel
     cols = [user, ts, sessionid, channel] + ([value] if value != channel else [])
-    b = with_buckets(joined.select(*cols), ts, sessionid)
-    w = Window.partitionBy(user, *BUCKET_COLS).orderBy(*_touch_order(ts, sessionid, channel))
-    marked = b.select(
-        user, *BUCKET_COLS, F.col(value).alias("_v"),
+    order = _touch_order(ts, sessionid, channel)
+    dealt = deal_in_order(joined.select(*cols), user, *order, blocks=blocks)
+    w = Window.partitionBy(user, BLOCK).orderBy(*order)
+    marked = dealt.select(
+        user, BLOCK, F.col(value).alias("_v"),
         F.lead(value).over(w).alias("_next"),
         F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
         F.lag(F.lit(1)).over(w).isNull().alias("_is_first"))
@@ -73,12 +70,12 @@ def neighbour_pairs(joined: DataFrame, user: str = "userid", ts: str = "ts",
              .select(user, F.col("_v").alias("from_channel"),
                      F.col("_next").alias("to_channel")))
     ends = (marked.where(F.col("_is_last") | F.col("_is_first"))
-            .groupBy(user, *BUCKET_COLS)
+            .groupBy(user, BLOCK)
             .agg(F.max(F.when(F.col("_is_first"), F.struct(F.col("_v").alias("c"))))
                  .alias("_first"),
                  F.max(F.when(F.col("_is_last"), F.struct(F.col("_v").alias("c"))))
                  .alias("_last")))
-    wu = Window.partitionBy(user).orderBy(*_bucket_order())
+    wu = Window.partitionBy(user).orderBy(BLOCK)
     across = (ends.select(user, F.col("_last.c").alias("from_channel"),
                           F.lead(F.col("_first")).over(wu).alias("_nf"))
               .where(F.col("_nf").isNotNull())
@@ -103,19 +100,22 @@ def _sorted_bucket_touches(joined: DataFrame, user: str, ts: str, sessionid: str
 
 
 def ordered_paths(joined: DataFrame, user: str = "userid", ts: str = "ts",
-                  sessionid: str = "sessionid", channel: str = "channel"
-                  ) -> DataFrame:
+                  sessionid: str = "sessionid", channel: str = "channel",
+                  blocks: int | None = None) -> DataFrame:
     """(user, path): each user's channels in touch order, as one array.
 
     The path of a user is inherently one value, so its size is that user's
-    touch count; each bucket is sorted in its own task first and the per-user
-    step only concatenates sorted bucket arrays.
+    touch count; each block is sorted in its own task first and the per-user
+    step only concatenates sorted arrays.
     """
-    per_bucket = _sorted_bucket_touches(joined, user, ts, sessionid, channel)
-    return (per_bucket.groupBy(user)
-            .agg(F.array_sort(F.collect_list(F.struct("_bk", "_chs"))).alias("_parts"))
-            .select(user, F.flatten(F.transform("_parts", lambda p: p["_chs"]))
-                    .alias("path")))
+    dealt = deal_in_order(joined.select(user, ts, sessionid, channel), user,
+                          *_touch_order(ts, sessionid, channel), blocks=blocks)
+    parts = dealt.groupBy(user, BLOCK).agg(F.array_sort(F.collect_list(F.struct(
+        touch_key(ts, sessionid, channel).alias("k"), F.col(channel).alias("c")))).alias("_touches"))
+    return (parts.groupBy(user)
+            .agg(F.array_sort(F.collect_list(F.struct(BLOCK, F.col("_touches.c").alias("c"))))
+                 .alias("_parts"))
+            .select(user, F.flatten("_parts.c").alias("path")))
 
 
 def ordered_path_chunks(joined: DataFrame, user: str = "userid", ts: str = "ts",

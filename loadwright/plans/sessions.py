@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from ..functions import nps as N
 from ..functions.cleaning import clean_channel_label
 from ..operators.loads import full_refresh, rebuild_and_swap
+from ..operators.ordered import join_latest
 from ..operators.paths import neighbour_pairs, ordered_path_chunks, ordered_paths, touch_key
 from ..operators.publish import Workspace
 from ..sources.tables import read_table
+from .nps import current_responses
 
 
 def _usc(spark, data_dir):
@@ -468,6 +470,42 @@ GROUP BY 1, 2
 """
 
 
+def answer_sessions(answers: DataFrame, joined: DataFrame, blocks: int | None = None) -> DataFrame:
+    """Each answer with the respondent's last session at or before it.
+
+    An answer without user, time or such a session keeps NULLs. Sessions that
+    began at the same time rank by sessionid, then channel (NULL greatest).
+    """
+    matched = join_latest(answers.select("id", "userid", "created_at", "score"), joined, "userid",
+                          "created_at", "ts", ties=["sessionid", "channel"], match="s", blocks=blocks)
+    return matched.select("id", "userid", "created_at", "score", "s.sessionid", "s.channel",
+                          F.col("s.ts").alias("session_ts"),
+                          F.timestamp_diff("SECOND", F.col("s.ts"), F.col("created_at"))
+                          .alias("seconds_since"))
+
+
+def nps_answer_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session that led to each survey answer, for scores by channel as of answering."""
+    return answer_sessions(current_responses(read_table(spark, data_dir, "nps")),
+                           _joined(spark, data_dir))
+
+
+NPS_ANSWER_SESSION_SQL = f"""WITH {_JOINED_SQL},
+answers AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY id ORDER BY created_at DESC NULLS FIRST,
+         score DESC NULLS FIRST, userid DESC NULLS FIRST) AS version FROM nps),
+ranked AS (
+  SELECT a.*, j.sessionid, j.channel, j.ts,
+         ROW_NUMBER() OVER (PARTITION BY a.id ORDER BY j.ts DESC NULLS LAST, j.sessionid DESC,
+                            j.channel DESC NULLS FIRST) AS nth
+  FROM answers a LEFT JOIN joined j ON j.userid = a.userid AND j.ts <= a.created_at
+  WHERE version = 1)
+SELECT id, userid, created_at, score, sessionid, channel, ts AS session_ts,
+       CAST(FLOOR(EPOCH(created_at - ts)) AS BIGINT) AS seconds_since
+FROM ranked WHERE nth = 1
+"""
+
+
 def nps_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered NPS by how long the respondent had been visiting.
 

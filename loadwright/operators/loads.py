@@ -13,6 +13,7 @@ plan and hands it to ``publish`` (stage, check, swap).
 
 from __future__ import annotations
 
+import time
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +22,16 @@ from pyspark.sql import types as T
 
 from ..functions.ordering import latest_per_key
 from .gates import RowCountCheck
-from .publish import (PublishResult, drop_table, publish, quoted, sibling, table_exists,
-                      write_counted)
+from .publish import (PublishResult, drop_table, existing_table, publish, quoted, rename_table,
+                      sibling, table_exists, write_counted)
 
 
 def coerce_to_schema(df: DataFrame, schema: T.StructType,
                      defaults: dict[str, Column] | None = None) -> DataFrame:
     """Bind ``df``'s columns to ``schema`` by position and cast each value.
 
-    Missing trailing columns take their default (NULL unless given); extra
-    columns are an error. Casts run under ANSI rules, so a value that does not
+    Missing trailing columns take their default: the one given, else the one that
+    the table declares, else NULL. Extra columns are an error. Casts run under ANSI rules, so a value that does not
     fit its column aborts the load instead of turning into NULL. Doubles bound
     for integer columns are rounded first rather than truncated.
     """
@@ -49,7 +50,7 @@ def coerce_to_schema(df: DataFrame, schema: T.StructType,
                 c = F.round(c)
             cols.append(c.cast(fld.dataType).alias(fld.name))
         else:
-            d = defaults.get(fld.name, F.lit(None))
+            d = defaults.get(fld.name, F.expr(fld.metadata.get("CURRENT_DEFAULT", "NULL")))
             cols.append(d.cast(fld.dataType).alias(fld.name))
     return df.select(*cols)
 
@@ -58,13 +59,25 @@ def full_refresh(spark: SparkSession, rows: DataFrame, target: str,
                  checks: Sequence[RowCountCheck] = (),
                  defaults: dict[str, Column] | None = None) -> PublishResult:
     """Replace every row of ``target`` with ``rows`` (an empty input empties
-    the table), keeping the target's column names and types. ``defaults`` fill
-    columns that ``rows`` lacks at its end, such as the load time."""
+    the table), keeping the target's column names and types. Columns that ``rows``
+    lacks at its end, such as the load time, are filled from ``defaults`` or by the
+    table's own."""
     if table_exists(spark, target):
         rows = coerce_to_schema(rows, spark.table(target).schema, defaults)
     return publish(spark, rows, target, checks)
 
 
+def refresh_by_name(spark: SparkSession, rows: DataFrame, target: str,
+                    checks: Sequence[RowCountCheck] = ()) -> PublishResult:
+    """Replace every row of the existing ``target`` with ``rows``, bound by column name.
+
+    The stage is created like the target; columns that ``rows`` lacks take the
+    default that the table declares, wherever they stand.
+    """
+    existing_table(spark, target)
+    return publish(spark, rows, target, checks, by_name=True)
+
+
 def rebuild_and_swap(spark: SparkSession, query: DataFrame | str, target: str,
                      checks: Sequence[RowCountCheck] = ()) -> PublishResult:
     """Build a new table from ``query`` (a DataFrame or Spark SQL text),
@@ -92,7 +105,7 @@ def upsert_by_key(spark: SparkSession, stage: DataFrame, target: str,
                   keys: Sequence[str], checks: Sequence[RowCountCheck] = (),
                   null_safe: bool = False) -> PublishResult:
     """Delete-then-insert by key, applied as one change through ``publish``."""
-    current = spark.table(target)
+    current = existing_table(spark, target)
     stage = coerce_to_schema(stage, current.schema)
     return publish(spark, upsert_next_state(current, stage, keys, null_safe),
                    target, checks)
@@ -120,32 +133,57 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, target: str,
     a consistent snapshot; the result replaces the target only once it is
     fully written and checked.
     """
-    current = spark.table(target)
+    current = existing_table(spark, target)
     incoming = coerce_to_schema(incoming, current.schema)
     return publish(spark, merge_latest_state(current, incoming, keys, order),
                    target, checks)
 
 
+def overwrite_partitions(spark: SparkSession, source: str, target: str) -> None:
+    """Replace the partitions of ``target`` that ``source`` holds by its rows."""
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf)
+    columns = ", ".join(f"`{c}`" for c in spark.table(quoted(target)).columns)
+    try:
+        spark.conf.set(conf, "dynamic")
+        spark.sql(f"INSERT OVERWRITE TABLE {quoted(target)} SELECT {columns} FROM {quoted(source)}")
+    finally:
+        spark.conf.set(conf, previous)
+
+
 def replace_partitions(spark: SparkSession, rows: DataFrame, target: str) -> None:
     """Overwrite exactly the partitions of ``target`` that ``rows`` holds.
 
-    ``rows`` is written completely to a stage table first; the partitions are
-    then replaced from the stage with dynamic partition overwrite, so other
-    partitions are not touched. Each partition is replaced whole; a failure
-    between partitions is repaired by re-running the same (idempotent) merge.
+    Spark empties a partition before it moves the new files in, so a kill in
+    between would lose its old rows. ``rows`` is therefore written completely to a
+    stage table first, and the finished stage is renamed to a redo table, which
+    stays until every partition is replaced. ``finish_replacement`` carries on from
+    a redo table that a killed run left.
     """
     stage = sibling(target, "stage")
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf)
+    redo = sibling(target, f"redo_{time.time_ns():020d}")
     try:
         write_counted(rows, stage)
-        columns = ", ".join(f"`{c}`" for c in spark.table(quoted(target)).columns)
-        spark.conf.set(conf, "dynamic")
-        spark.sql(f"INSERT OVERWRITE TABLE {quoted(target)} "
-                  f"SELECT {columns} FROM {quoted(stage)}")
+        rename_table(spark, stage, redo)
     finally:
-        spark.conf.set(conf, previous)
         drop_table(spark, stage)
+    overwrite_partitions(spark, redo, target)
+    drop_table(spark, redo)
+
+
+def finish_replacement(spark: SparkSession, target: str) -> None:
+    """Complete a replacement of partitions that was cut off.
+
+    Replacing them again gives the same rows, however far it had come. The table it
+    came from is renamed, not dropped, since another run made it.
+    """
+    database, _, name = target.replace("`", "").rpartition(".")
+    place = f"IN `{database}` " if database else ""
+    left = [r.tableName for r in spark.sql(f"SHOW TABLES {place}LIKE '{name}__redo_*'").collect()]
+    for table in sorted(left):
+        full = f"{database}.{table}" if database else table
+        overwrite_partitions(spark, full, target)
+        rename_table(spark, full, full.replace("__redo_", "__replayed_"))
 
 
 def merge_latest_into_partitions(spark: SparkSession, incoming: DataFrame, target: str,
@@ -158,6 +196,7 @@ def merge_latest_into_partitions(spark: SparkSession, incoming: DataFrame, targe
     incoming rows fall into are read (the scan prunes the rest), merged
     and replaced. ``order`` ranks rows best first over the table's columns.
     """
+    finish_replacement(spark, target)
     current = spark.table(quoted(target))
     # a table has no more partitions than its catalog lists, so these values are few
     touched = [r[0] for r in incoming.select(partition_col).distinct().collect()]

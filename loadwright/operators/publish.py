@@ -25,9 +25,10 @@ import time
 from dataclasses import dataclass, field
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from ..session import unique_suffix, work_path
 from .gates import CheckResult, EmptyResult, RowCountCheck, run_checks
@@ -97,6 +98,12 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return True
 
 
+def existing_table(spark: SparkSession, name: str) -> DataFrame:
+    """Table ``name``, brought back first if a killed swap left it under another name."""
+    table_exists(spark, name)
+    return spark.table(quoted(name))
+
+
 def swap_in(spark: SparkSession, stage: str, target: str) -> None:
     """Replace ``target`` by ``stage`` as a whole (stage name disappears)."""
     if not table_exists(spark, target):
@@ -125,18 +132,54 @@ def write_counted(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -
     return int(seen.get["n"])
 
 
+def append_by_name(df: DataFrame, table: str) -> int:
+    """Append ``df`` to ``table`` by column name and return its row count.
+
+    Columns that ``df`` lacks take the default that the table declares for them.
+    """
+    seen = Observation(f"rows_{unique_suffix()}")
+    view = f"rows_{unique_suffix()}"
+    df.observe(seen, F.count(F.lit(1)).alias("n")).createOrReplaceTempView(view)
+    try:
+        df.sparkSession.sql(f"INSERT INTO {quoted(table)} BY NAME SELECT * FROM {view}")
+    finally:
+        df.sparkSession.catalog.dropTempView(view)
+    return int(seen.get["n"])
+
+
+def with_column_notes(df: DataFrame, schema: StructType) -> DataFrame:
+    """Give ``df`` the comments and defaults of equal columns in ``schema``.
+
+    What a column of ``df`` says itself goes first.
+    """
+    notes = {(f.name, f.dataType): f.metadata for f in schema if f.metadata}
+    if not notes:
+        return df
+    return df.select(*(F.col(f"`{f.name}`").alias(
+        f.name, metadata=notes.get((f.name, f.dataType), {}) | f.metadata) for f in df.schema))
+
+
 def publish(spark: SparkSession, next_state: DataFrame, target: str,
             checks: Sequence[RowCountCheck] = (), forbid_empty: bool = False,
-            partition_by: Sequence[str] = ()) -> PublishResult:
+            partition_by: Sequence[str] = (), by_name: bool = False) -> PublishResult:
     """Write ``next_state`` to a stage, check it, then swap it in for ``target``.
 
     ``checks`` may refer to the stage as ``{stage}`` in their SQL. With
-    ``forbid_empty`` an empty stage raises ``EmptyResult``. Any failure leaves
-    ``target`` as it was and removes the stage.
+    ``forbid_empty`` an empty stage raises ``EmptyResult``. Columns keep the
+    comments and defaults that they have in ``target``. With ``by_name`` the stage is
+    created like ``target``, partitions included, and filled by column name, so that
+    missing columns take their declared default. Any failure leaves ``target`` as it
+    was and removes the stage.
     """
     stage = sibling(target, "stage")
     try:
-        rows = write_counted(next_state, stage, partition_by)
+        if by_name:
+            spark.sql(f"CREATE TABLE {quoted(stage)} LIKE {quoted(target)} USING parquet")
+            rows = append_by_name(next_state, stage)
+        else:
+            if spark.catalog.tableExists(quoted(target)):
+                next_state = with_column_notes(next_state, spark.table(quoted(target)).schema)
+            rows = write_counted(next_state, stage, partition_by)
         if forbid_empty and rows == 0:
             raise EmptyResult(f"{target}: the new table has no rows")
         results = run_checks(spark, checks, stage=stage)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .gates import CheckResult, RowCountCheck, run_checks
 from .loads import coerce_to_schema, upsert_next_state
-from .publish import drop_table, publish, quoted, sibling, write_counted
+from .publish import drop_table, existing_table, publish, quoted, sibling, write_counted
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,7 @@ def maintain_summary(spark: SparkSession, spec: SummarySpec) -> SummaryRun:
     inputs = run_checks(spark, spec.input_checks)
     stage = sibling(spec.target, "stage")
     try:
-        current = spark.table(spec.target)
+        current = existing_table(spark, spec.target)
         fresh = coerce_to_schema(spec.query(spark), current.schema)
         staged_rows = write_counted(fresh, stage)
         staged = spark.table(quoted(stage))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.ordering import latest_per_key
-from ..operators.loads import full_refresh
+from ..operators.loads import refresh_by_name
 from ..operators.publish import Workspace
 from .forecast import (_USABLE_SQL, TARGET_COLUMNS, _payloads, _target, incoming_versions, merge_order,
                        payload_health)
@@ -63,7 +63,7 @@ FROM n WHERE NOT ok GROUP BY location_id, series
 
 HISTORY_DDL = ("location_id BIGINT, date DATE, version INT, temp DOUBLE, min_temp DOUBLE, max_temp DOUBLE, "
                "valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, is_current BOOLEAN, "
-               "loaded_at TIMESTAMP_NTZ")
+               "loaded_at TIMESTAMP_NTZ DEFAULT localtimestamp()")
 
 
 def forecast_versions(current: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -80,8 +80,7 @@ def forecast_versions(current: DataFrame, payloads: DataFrame) -> DataFrame:
 
 
 def forecast_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history of all forecast versions; the load time is filled in by default."""
+    """Rebuild the history of all forecast versions; the table fills in the load time."""
     target = Workspace(spark).create_empty("forecast_history", HISTORY_DDL)
-    full_refresh(spark, forecast_versions(_target(spark, data_dir), _payloads(spark, data_dir)), target,
-                 defaults={"loaded_at": F.localtimestamp()})
+    refresh_by_name(spark, forecast_versions(_target(spark, data_dir), _payloads(spark, data_dir)), target)
     return spark.table(target)

@@ -28,23 +28,29 @@ SECONDS_PER_DAY = 86400
 FIRST_SECOND, LAST_SECOND = -62135596800, 253402300799
 
 
-def json_value(body: Column) -> Column:
-    """The body's text as one JSON value; NULL when it is none, or more than one.
+def _only_value(body: Column, layout: str) -> Column:
+    """The body's text as one value of type ``layout``; NULL when it is none, or more.
 
-    The reader stops after the first value it finds, so the body is read as
-    the content of a list, which must then have exactly one element.
+    The reader stops after the first value it finds, so the body is read as the content
+    of a list with an empty list behind it. A body that closes its list changes how many
+    lists there are, or hides the empty one.
     """
-    wrapped = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")), "v ARRAY<STRING>", STRICT)["v"]
-    return F.when((F.size(wrapped) == 1) & body.rlike(r"\S"), F.coalesce(wrapped[0], F.lit("null")))
+    lists = F.from_json(F.concat(F.lit("[["), body, F.lit("],[]]")), f"ARRAY<ARRAY<{layout}>>", STRICT)
+    return F.when((F.size(lists) == 2) & (F.size(F.get(lists, F.lit(0))) == 1)
+                  & (F.size(F.get(lists, F.lit(1))) == 0), lists[0])
+
+
+def json_value(body: Column) -> Column:
+    """The body's text as one JSON value; NULL when it is none, or more than one."""
+    value = _only_value(body, "STRING")
+    return F.when(value.isNotNull() & body.rlike(r"\S"), F.coalesce(value[0], F.lit("null")))
 
 
 def parsed_daily(body: Column) -> Column:
     """The body's ``daily`` array under ``DAY_LAYOUT``; NULL when the body is not
     one JSON object or has no ``daily`` array. An element that is no object, or
     has a member of another type, has NULL there."""
-    wrapped = F.from_json(F.concat(F.lit('{"v":['), body, F.lit("]}")),
-                          "v ARRAY<STRUCT<daily: ARRAY<STRING>>>", STRICT)["v"]
-    days = F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0))["daily"])
+    days = _only_value(body, "STRUCT<daily: ARRAY<STRING>>")[0]["daily"]
     return F.transform(days, lambda day: F.from_json(day, DAY_LAYOUT, STRICT))
 
 

@@ -22,6 +22,9 @@ BODIES = [
     (GOOD + " and more", "malformed", []),
     (GOOD + GOOD, "malformed", []),
     (f"{GOOD},{GOOD}", "malformed", []),
+    (GOOD + '],"w":[0', "malformed", []),
+    (GOOD + "],[0", "malformed", []),
+    (GOOD + "]] and more", "malformed", []),
     (GOOD.replace('"', "'"), "malformed", []),
     (GOOD[:-3], "malformed", []),
     ("", "malformed", []),

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.words import slices, split_words, spans
 from loadwright.operators.numbering import number_within_groups
-from loadwright.session import checkpoint_root
+from loadwright.session import unique_suffix, work_path
 
 CAPACITY = 4096
 END_ID = 1
@@ -213,7 +213,7 @@ def plan_bins(counts: dict[int, int], capacity: int) -> Iterator[tuple[dict[int,
 
 
 def _slots(spark: SparkSession, counts: dict[int, int], capacity: int) -> DataFrame:
-    """Where the pieces numbered ``first`` to ``last`` of a length go."""
+    """Where the pieces numbered ``_first`` to ``_last`` of a length go."""
     taken, rows, sequence = dict.fromkeys(counts, 0), [], 0
     for chosen, alike in plan_bins(counts, capacity):
         offset = 0
@@ -223,8 +223,8 @@ def _slots(spark: SparkSession, counts: dict[int, int], capacity: int) -> DataFr
             rows.append((length, first + 1, taken[length], n, sequence, offset))
             offset += length * n
         sequence += alike
-    return spark.createDataFrame(rows, "length bigint, first bigint, last bigint, times bigint, "
-                                       "sequence bigint, place bigint")
+    return spark.createDataFrame(rows, "_length bigint, _first bigint, _last bigint, _times bigint, "
+                                       "_sequence bigint, _place bigint")
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -235,20 +235,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Other columns are kept. An empty input gives an empty result.
     """
     spark = pieces.sparkSession
-    checkpoint_root(spark)
     # the numbering must meet the same rows again, also after an executor is lost
-    fixed = pieces.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    folder = work_path(spark, f"pieces-{unique_suffix()}")
+    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    fixed = spark.read.parquet(folder)
     counts = {r["length"]: r["count"] for r in fixed.groupBy("length").count().collect()}
     slots = _slots(spark, counts, capacity)
-    numbered = number_within_groups(fixed, "length", "_row", "_number", bucket_width=1 << 33)
-    nth = F.col("_number") - F.col("first")
+    # only row numbers and lengths are sorted; the ids move once, to meet their places
+    numbered = number_within_groups(fixed.select("_row", "length"), "length", "_row", "_number",
+                                    bucket_width=1 << 33)
+    nth = F.col("_number") - F.col("_first")
     # the plan is bounded by the capacity, not by the data
-    return (numbered.join(F.broadcast(slots.withColumnRenamed("length", "_length")),
-                          (F.col("length") == F.col("_length"))
-                          & F.col("_number").between(F.col("first"), F.col("last")))
-            .withColumn("sequence_id", F.col("sequence") + F.floor(nth / F.col("times")))
-            .withColumn("offset", F.col("place") + nth % F.col("times") * F.col("length"))
-            .select(*pieces.columns, "sequence_id", "offset"))
+    places = (numbered.join(F.broadcast(slots), (F.col("length") == F.col("_length"))
+                            & F.col("_number").between(F.col("_first"), F.col("_last")))
+              .select("_row", (F.col("_sequence") + F.floor(nth / F.col("_times"))).alias("sequence_id"),
+                      (F.col("_place") + nth % F.col("_times") * F.col("length")).alias("offset")))
+    return fixed.join(places, "_row").select(*pieces.columns, "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -266,3 +268,8 @@ def pack_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     pieces = tokenize_pieces(docs, tokenizer).select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces)
+
+
+def pack_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Tokenise and pack ``docs``; sequences are the ids of their pieces by offset."""
+    return pack(tokenize_pieces(docs, tokenizer))

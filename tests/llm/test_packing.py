@@ -93,6 +93,15 @@ def test_empty_input_and_one_common_length(spark, rows):
     assert check_places(out, 40) == len(rows) // 4
 
 
+def test_other_columns_keep_their_names(spark):
+    names = ["first", "last", "times", "sequence", "place"]
+    pieces = spark.createDataFrame([(*range(5), 10), (*range(5, 10), 30)],
+                                   ", ".join(f"{name} int" for name in names) + ", length long")
+    rows = pack(pieces, capacity=40).collect()
+    assert sorted(tuple(r[name] for name in names) for r in rows) == [(0, 1, 2, 3, 4), (5, 6, 7, 8, 9)]
+    assert check_places(rows, 40) == 1
+
+
 def test_empty_documents_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert tokenize_pieces(docs, VOCABULARY).count() == 0

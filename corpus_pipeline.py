@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.llm.decontamination import remove_contaminated
 from loadwright.llm.lines import remove_repeated_lines
 from loadwright.llm.neardup import keep_one_of_each
-from loadwright.llm.packing import pack_digests
+from loadwright.llm.packing import pack_tokens
 from loadwright.llm.quality import filter_documents
 from loadwright.session import unique_suffix, work_path
 
@@ -40,8 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left and give each piece its place in a sequence."""
-    return pack_digests(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokenise what is left and give each piece, with its ids, its place in a sequence."""
+    return pack_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
@@ -54,10 +54,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``sf_dir``; returns the packed pieces."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents of ``sf_dir``; returns the packed pieces.
+
+    Whole training sequences are the ``ids`` (little-endian unsigned 32-bit) of the
+    rows of a sequence_id, by offset. Once a stage is written, the result of the one
+    before it is removed.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     folder = work_path(spark, f"corpus-{unique_suffix()}")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        written = f"{folder}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(written)
+        if before:
+            remove_folder(spark, before)
+        docs, before = spark.read.parquet(written), written
     return docs
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a stage's folder, in whatever store it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)

@@ -4,7 +4,10 @@ A page becomes a sequence in which words score positive and tags negative. How
 much depends on where they stood in labelled pages: tags that are common inside
 articles cost little, those around menus and notices a lot. One pass finds the
 contiguous stretch with the largest sum. Elements that cannot be part of an
-article, by their tag, role or class, are taken out first.
+article are taken out first: those of some tags, and those whose class, id or role
+names a menu, an advert or the like. A name says nothing if the element holds
+nearly all words of the page, if it only tells what the layout has (``no-sidebar``),
+or if it is the anchor of a heading or paragraph.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +42,16 @@ SURROUNDING = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alerts?"
     r"|popup|modal|overlay|newsletter|subscribe|signup|login|share|sharing|social|related"
     r"|recommend\w*|trending|sidebar|widget|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager"
-    r"|comments?|commentlist|disqus|replies|respond|footer|masthead|toolbar|contentinfo"
-    r"|complementary|search)(?![a-z])", re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+    r"|footer|masthead|toolbar|contentinfo|complementary|search)(?![a-z])", re.I)
+#: Words that mark what readers wrote, which may be longer than the article.
+REPLIES = re.compile(r"(?<![a-z])(?:comments?|commentlist|disqus|replies|respond)(?![a-z])", re.I)
+#: Names that tell what a layout has or lacks.
+LAYOUT = re.compile(r"(?<![\w-])(?:no|has|have|with|without|hide|show)[-_][\w-]+", re.I)
+#: An element with a larger share of a page's words is its layout, whatever its names.
+LAYOUT_SHARE = 0.8
+#: Elements whose ids are anchors.
+ANCHORS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
+NAMES = re.compile(r"\b(?P<kind>class|id|role)\s*=\s*(?P<value>\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none", re.I)
 VOID = {"br", "hr", "img", "input", "meta", "link", "source", "wbr", "area", "base", "col", "embed"}
 #: Elements inside a line of text; all others end a block.
@@ -85,14 +96,19 @@ def _ends(parts: list[Part]) -> dict[int, int]:
     return ends
 
 
-def _surrounds(part: Part, inside_article: bool) -> bool:
+def _surrounds(part: Part, inside_article: bool, share: float) -> bool:
+    """Whether an element with this ``share`` of the page's words is not of the article."""
     name, _, attributes = part
     if name == "header":
         return not inside_article
     if name in OUTSIDE:
         return True
-    return bool(attributes) and (any(SURROUNDING.search(x) for x in NAMES.findall(attributes))
-                                 or HIDDEN.search(NAMES.sub("", attributes)) is not None)
+    if not attributes:
+        return False
+    said = " ".join(LAYOUT.sub("", found["value"]) for found in NAMES.finditer(attributes)
+                    if name not in ANCHORS or found["kind"].lower() != "id")
+    return bool(REPLIES.search(said) or share < LAYOUT_SHARE and SURROUNDING.search(said)
+                or HIDDEN.search(NAMES.sub("", attributes)))
 
 
 def article_parts(html: str) -> list[Part]:
@@ -100,13 +116,14 @@ def article_parts(html: str) -> list[Part]:
     parts = parse(html)
     ends, kept, at, article_until = _ends(parts), [], 0, -1
     content = [i for i, (name, close, _) in enumerate(parts) if name in CONTENT and not close]
+    words = [0, *accumulate(0 if name else len(text.split()) for name, _, text in parts)]
     while at < len(parts):
         name, close, _ = part = parts[at]
         if name == "article" and not close:
             article_until = max(article_until, ends.get(at, len(parts)))
         if name and not close and name not in CONTENT and at in ends and _surrounds(
-                part, at < article_until) and (name in {"head", "nav"} or name == "header" or not any(
-                    at < i < ends[at] for i in content)):
+                part, at < article_until, (words[ends[at]] - words[at]) / max(words[-1], 1)) and (
+                name in {"head", "nav", "header"} or not any(at < i < ends[at] for i in content)):
             at = ends[at]
             part = GAP
         kept.append(part)
@@ -123,22 +140,30 @@ def _counts(parts: list[Part]) -> Iterator[tuple[str, int]]:
         yield (name, int(name != GAP[0])) if name else (LINKED if linked else WORD, len(text.split()))
 
 
+def best_stretch(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the largest sum; (0, 0) if none is positive."""
+    best, total, first, chosen = 0.0, 0.0, 0, (0, 0)
+    for i, score in enumerate(scores):
+        total += score
+        if total <= 0:
+            total, first = 0.0, i + 1
+        elif total > best:
+            best, chosen = total, (first, i + 1)
+    return chosen
+
+
 def extract(html: str, inside: dict[str, float]) -> str:
     """Text of the best stretch of a page; blocks are joined by one space.
 
     ``inside`` gives the share of each tag, and of words, that stands in articles.
     """
-    parts = article_parts(html)
-    best, total, first, chosen = 0.0, 0.0, 0, (0, 0)
-    for i, (kind, count) in enumerate(_counts(parts)):
+    parts, scores = article_parts(html), []
+    for kind, count in _counts(parts):
         share = inside.get(kind, 0.98 if kind in TEXTUAL or kind == WORD else 0.5)
-        total += count * (share if kind in (WORD, LINKED) else -TAG_COST * (1 - share))
-        if total <= 0:
-            total, first = 0.0, i + 1
-        elif total > best:
-            best, chosen = total, (first, i + 1)
+        scores.append(count * (share if kind in (WORD, LINKED) else -TAG_COST * (1 - share)))
+    first, last = best_stretch(scores)
     text = [unescape(text) if not name else "" if name in INLINE else " "
-            for name, _, text in parts[chosen[0]:chosen[1]]]
+            for name, _, text in parts[first:last]]
     return " ".join("".join(text).split())
 
 

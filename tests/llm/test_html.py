@@ -1,8 +1,9 @@
+import random
 import re
 import time
 from html import unescape
 
-from loadwright.llm.html import extract, extract_texts, learn_weights, page_texts
+from loadwright.llm.html import best_stretch, extract, extract_texts, learn_weights, page_texts
 
 
 def article(html):
@@ -40,6 +41,29 @@ def test_surroundings_are_left_out(spark, sf001):
             assert extract(PAGE % (around % BODY), weights) == TEXT
 
 
+def test_names_of_layouts_and_anchors_keep_the_article():
+    body = ("<h2 id='related'>Related work</h2><p id='search'>We search for long and good texts.</p>"
+            "<p>" + "The article goes on for a while. " * 20 + "</p>")
+    text = " ".join(re.sub("<[^>]+>", " ", body).split())
+    foot = "<footer>All rights reserved by us</footer>"
+    for around in ('<div class="layout no-sidebar">%s</div>', '<div class="has-comments">%s</div>',
+                   '<div id="menu-layout">%s</div>', "<article>%s</article>"):
+        for side in ("", '<div class="top-menu"><a>Home</a> <a>News</a></div>'):
+            assert extract(f"<html><body>{side}{around % body}{foot}</body></html>", {}) == text
+    # what readers wrote goes, however long it is
+    replies = f'<section id="comments"><p>{"I do not agree with that. " * 300}</p></section>'
+    assert extract(f"<html><body><div>{body}</div>{replies}{foot}</body></html>", {}) == text
+
+
+def test_scan_finds_the_best_of_all_stretches():
+    rng = random.Random(4)
+    for _ in range(300):
+        scores = [rng.choice([-3.5, -1, -0.25, 0, 1, 2, 5]) for _ in range(rng.randint(0, 12))]
+        start, end = best_stretch(scores)
+        sums = [sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)]
+        assert sum(scores[start:end]) == max([0, *sums])
+
+
 def test_odd_pages(spark):
     pages = {1: None, 2: "", 3: "just text", 4: "a < b &am &amp", 5: "<p>open <b>tag", 6: "<nav>menu <p>text",
              7: "<!-- never closed", 8: "x<br>y<wbr>z", 9: "<p " * 50_000, 10: "<div>" * 20_000 + "deep " * 99_999}

@@ -95,6 +95,7 @@ JOBS: dict[str, Job] = {
     "channel_summary_stream": streams.channel_summary_stream,
     # users
     "user_retention_monthly": users.user_retention_monthly,
+    "user_growth_monthly": users.user_growth_monthly,
     "user_summary_rebuild": users.user_summary_rebuild,
     # fetching
     "fetch_payloads": fetch.fetch_payloads,

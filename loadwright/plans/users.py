@@ -39,6 +39,54 @@ FROM active JOIN first USING (userid) JOIN size USING (cohort) GROUP BY cohort,
 """
 
 
+def monthly_growth(joined: DataFrame) -> DataFrame:
+    """New, retained, reactivated and lapsed users of each month.
+
+    Sessions are reduced to distinct (user, month) pairs; each pair looks only at the
+    months next to it in which the user was active.
+    """
+    active = (joined.where(F.col("ts").isNotNull())
+              .select("userid", F.trunc("ts", "month").alias("month")).distinct())
+    order = Window.partitionBy("userid").orderBy("month")
+    near = active.select("month", F.lag("month").over(order).alias("before"),
+                         F.lead("month").over(order).alias("after"))
+    following = F.add_months("month", 1)
+    present = near.select("month", F.when(F.col("before").isNull(), "new").when(
+        F.col("before") == F.add_months("month", -1), "retained").otherwise("back").alias("how"))
+    gone = (near.where(F.col("after").isNull() | (F.col("after") != following))
+            .select(following.alias("month"), F.lit("gone").alias("how")))
+    how = F.col("how")
+    months = present.union(gone).groupBy("month").agg(
+        F.count_if(how != "gone").alias("active"), F.count_if(how == "new").alias("new_users"),
+        F.count_if(how == "retained").alias("retained"),
+        F.count_if(how == "back").alias("reactivated"), F.count_if(how == "gone").alias("lapsed"))
+    # nobody can be said to have lapsed in a month that has not begun; there are few months
+    latest = F.max(F.when(F.col("active") > 0, F.col("month"))).over(Window.partitionBy())
+    return months.withColumn("_latest", latest).where("month <= _latest").drop("_latest")
+
+
+def user_growth_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth accounting of active users per month."""
+    return monthly_growth(_joined(spark, data_dir))
+
+
+USER_GROWTH_MONTHLY_SQL = f"""WITH {_JOINED_SQL},
+active AS (SELECT DISTINCT userid, date_trunc('month', ts)::DATE AS m FROM joined WHERE ts IS NOT NULL),
+months AS (SELECT m FROM active UNION SELECT (m + INTERVAL 1 MONTH)::DATE FROM active),
+users AS (
+  SELECT months.m, a.userid, BOOL_OR(a.m = months.m) AS now,
+         BOOL_OR(a.m = months.m - INTERVAL 1 MONTH) AS just_before, BOOL_OR(a.m < months.m) AS earlier
+  FROM months JOIN active a ON a.m <= months.m
+  WHERE months.m <= (SELECT MAX(m) FROM active) GROUP BY 1, 2)
+SELECT m AS month, COUNT(*) FILTER (WHERE now) AS active,
+       COUNT(*) FILTER (WHERE now AND NOT earlier) AS new_users,
+       COUNT(*) FILTER (WHERE now AND just_before) AS retained,
+       COUNT(*) FILTER (WHERE now AND earlier AND NOT just_before) AS reactivated,
+       COUNT(*) FILTER (WHERE NOT now AND just_before) AS lapsed
+FROM users GROUP BY m HAVING BOOL_OR(now OR just_before)
+"""
+
+
 def user_summary(joined: DataFrame, answers: DataFrame) -> DataFrame:
     """Channels, activity span and latest score of every user with a session or an answer."""
     seen = joined.groupBy("userid").agg(F.countDistinct("sessionid").alias("sessions"),

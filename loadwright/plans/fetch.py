@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from ..operators.publish import Workspace
 from ..session import unique_suffix
-from ..sources.http import FETCH_SCHEMA, fetch_urls
+from ..sources.http import FETCH_SCHEMA, RETRY_WAIT, fetch_urls
 from ..sources.tables import read_table
 
 LANDED_SCHEMA = f"run_date DATE, {FETCH_SCHEMA}"
 
 
 def land_run(spark: SparkSession, configured: DataFrame, landed: DataFrame, table: str,
-             run_date: dt.date, timeout: float = 30.0) -> int:
+             run_date: dt.date, timeout: float = 30.0, retry_wait: float = RETRY_WAIT) -> int:
     """Fetch the ``configured`` URLs that have not landed on ``run_date``.
 
     Appends the responses to ``table`` and returns their number.
@@ -30,7 +30,7 @@ def land_run(spark: SparkSession, configured: DataFrame, landed: DataFrame, tabl
     done = landed.where(F.col("run_date") == F.lit(run_date)).select("url").distinct()
     todo = configured.select("url").distinct().join(done, "url", "left_anti")
     seen = Observation(f"fetched_{unique_suffix()}")
-    fetched = (fetch_urls(todo, spark.sparkContext.defaultParallelism, timeout)
+    fetched = (fetch_urls(todo, spark.sparkContext.defaultParallelism, timeout, retry_wait)
                .select(F.lit(run_date).alias("run_date"), "*")
                .observe(seen, F.count(F.lit(1)).alias("n")))
     # written once: the responses are counted as they are written, never recomputed

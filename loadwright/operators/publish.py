@@ -79,7 +79,10 @@ def drop_table(spark: SparkSession, name: str) -> None:
 
 
 def rename_table(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a table; its partitions follow where the catalog leaves them behind."""
     spark.sql(f"ALTER TABLE {quoted(source)} RENAME TO {quoted(target)}")
+    if any(column.isPartition for column in spark.catalog.listColumns(quoted(target))):
+        spark.sql(f"MSCK REPAIR TABLE {quoted(target)} SYNC PARTITIONS")
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ..functions.ordering import greatest_first, latest_per_key
 from ..operators.gates import RowCountCheck, run_checks
-from ..operators.loads import full_refresh, merge_latest, merge_latest_state
+from ..operators.keyed import merge_latest_by_bucket, table_rows
+from ..operators.loads import full_refresh, merge_latest_state
 from ..operators.publish import Workspace
 from ..sources.payloads import (distinct_payload_meta, epoch_to_local_date, forecast_rows,
                                 is_json_value, parsed_daily, with_daily)
@@ -120,8 +121,11 @@ FORECAST_INCREMENTAL_MERGE_SQL = f"WITH {_MERGED_SQL}\nSELECT * FROM merged"
 
 def merge_forecast_payloads(spark: SparkSession, payloads: DataFrame,
                             target: str) -> None:
-    """Merge every usable payload into ``target`` (latest version wins)."""
-    merge_latest(spark, incoming_versions(payloads), target,
+    """Merge every usable payload into ``target`` (latest version wins).
+
+    Only the buckets of locations and dates that the payloads hold are rewritten.
+    """
+    merge_latest_by_bucket(spark, incoming_versions(payloads), target,
                  ["location_id", "date"], merge_order())
 
 
@@ -131,7 +135,7 @@ def forecast_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     target = ws.attach("weather_forecast_incremental",
                        table_path(data_dir, "weather_forecast_incremental"))
     merge_forecast_payloads(spark, _payloads(spark, data_dir), target)
-    return spark.table(target)
+    return table_rows(spark.table(target))
 
 
 def newest_usable_payload_rows(payloads: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ordering import greatest_first
-from ..operators.loads import merge_latest
+from ..operators.keyed import merge_latest_by_bucket, table_rows
 from ..operators.publish import Workspace
 from ..plans.nps import current_responses
 from ..session import work_path
@@ -58,9 +58,12 @@ def nps_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate(spark: SparkSession, extract: DataFrame, target: str,
               schema: str = "warehouse", table: str = "nps") -> None:
-    """Stage ``extract`` as CSV, read it back typed, merge it into ``target``."""
+    """Stage ``extract`` as CSV, read it back typed, merge it into ``target``.
+
+    Only the buckets of ids that the extract holds are rewritten.
+    """
     staged = stage_extract(spark, extract, schema, table)
-    merge_latest(spark, staged, target, ["id"], replication_order())
+    merge_latest_by_bucket(spark, staged, target, ["id"], replication_order())
 
 
 def nps_replicate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def nps_replicate_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark)
     target = ws.attach("nps", table_path(data_dir, "nps"))
     replicate(spark, nps_source_extract(spark, data_dir), target)
-    return spark.table(target)
+    return table_rows(spark.table(target))
 
 
 NPS_REPLICATE_UPSERT_SQL = """

@@ -101,19 +101,32 @@ FROM f JOIN b ON f.file_id = b.file_id WHERE f.status = 200
 """
 
 
+#: Up to so many chosen files, their ids are sent to every task that reads bodies.
+BROADCAST_FILES = 1_000_000
+
+
+def chosen_files(files: DataFrame) -> DataFrame:
+    """(url, file_id) of each url's newest acceptable file.
+
+    Bodies are judged where they are read; only ids and times are shuffled.
+    """
+    acceptable = files.where((F.col("status") == 200) & (F.size(bad_line_numbers(F.col("body"))) == 0))
+    return (acceptable.groupBy("url").agg(F.max(F.struct("fetched_at", "file_id")).alias("newest"))
+            .select("url", "newest.file_id"))
+
+
 def lookup_rows(files: DataFrame) -> DataFrame:
     """(url, name, gender) from each url's newest acceptable file.
 
-    One aggregate per url picks the newest acceptable file and carries its
-    body along, so every body is validated once and only the chosen files
-    are exploded into lines.
+    The choice is written out first. Then only the bodies of chosen files leave the
+    task that reads them, and only these are cut into lines.
     """
-    v = file_verdicts(files).where(F.col("reason").isNull())
-    chosen = (v.groupBy("url")
-              .agg(F.max_by(F.struct("file_id", "body"), F.struct("fetched_at", "file_id"))
-                   .alias("n"))
-              .select("url", F.col("n.body").alias("body")))
-    return data_lines(chosen, ("url",)).select("url", "name", "gender")
+    checkpoint_root(files.sparkSession)
+    chosen = chosen_files(files).select("file_id").checkpoint()
+    if chosen.count() <= BROADCAST_FILES:
+        chosen = F.broadcast(chosen)
+    bodies = distinct_files(files.select("file_id", "url", "body").join(chosen, "file_id", "left_semi"))
+    return data_lines(bodies, ("url",)).select("url", "name", "gender")
 
 
 def refresh_lookup(spark: SparkSession, files: DataFrame, target: str) -> None:

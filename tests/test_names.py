@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from loadwright.operators.publish import Workspace
@@ -61,3 +63,10 @@ def test_gender_model_out_of_fold_accuracy(spark, sf001):
     assert len({r.name for r in rows}) == len(rows)
     acc = sum(r.predicted == r.label for r in rows) / len(rows)
     assert acc >= 0.70, acc
+
+
+def test_bodies_are_not_shuffled_to_choose_files(spark, sf001, capsys):
+    files = spark.read.parquet(f"{sf001}/gender_files.parquet")
+    NM.chosen_files(files).explain("formatted")
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert exchanged and not any("body" in columns for columns in exchanged)

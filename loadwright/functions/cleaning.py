@@ -33,13 +33,17 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
 def clean_label_text(value: str | None) -> str | None:
-    """NFKC, drop format characters (Cf), trim white space, lower-case;
-    an empty result becomes None."""
-    if value is None:
-        return None
-    text = unicodedata.normalize("NFKC", value)
-    text = "".join(ch for ch in text if unicodedata.category(ch) != "Cf")
-    text = text.strip(UNICODE_WHITE_SPACE).lower()
+    """NFKC, drop format characters (Cf), trim white space, lower-case.
+
+    Repeated until nothing changes: an accent may join its letter only once the
+    character between them is gone. An empty result becomes None.
+    """
+    before, text = None, value
+    while text != before:
+        before = text
+        text = unicodedata.normalize("NFKC", text)
+        text = "".join(ch for ch in text if unicodedata.category(ch) != "Cf")
+        text = text.strip(UNICODE_WHITE_SPACE).lower()
     return text or None
 
 

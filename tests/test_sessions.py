@@ -97,6 +97,8 @@ def test_channel_label_cleanup_brute_force(spark, odd_dir):
     # made-up spellings differing in case and surrounding space share a label
     assert clean_label_text(" ​Email\t") == clean_label_text("EMAIL") == "email"
     assert clean_label_text("　") is None
+    # the accent joins its letter once the zero-width space between them is gone
+    assert clean_label_text("Caf\u0065\u200b\u0301") == "caf\u00e9"
 
 
 def _exact_users(spark, data_dir):

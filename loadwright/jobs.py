@@ -7,7 +7,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import (fetch, forecast, forecast_history, markov, names, nps, replication, sessions,
-                    sheets, streams, summary, users)
+                    sheets, streams, summary, users, warehouse)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -87,6 +87,7 @@ JOBS: dict[str, Job] = {
     # spreadsheets
     "sheet_tab_load": sheets.sheet_tab_load,
     "sheet_tab_rejects": sheets.sheet_tab_rejects,
+    "sheet_column_types": sheets.sheet_column_types,
     "sheet_csv_export": sheets.sheet_csv_export,
     # streams over a landing folder
     "forecast_stream_merge": streams.forecast_stream_merge,
@@ -97,6 +98,9 @@ JOBS: dict[str, Job] = {
     "user_retention_monthly": users.user_retention_monthly,
     "user_growth_monthly": users.user_growth_monthly,
     "user_summary_rebuild": users.user_summary_rebuild,
+    "nps_weighted_monthly": users.nps_weighted_monthly,
+    # all daily loads of the warehouse
+    "warehouse_daily_run": warehouse.warehouse_daily_run,
     # fetching
     "fetch_payloads": fetch.fetch_payloads,
 }

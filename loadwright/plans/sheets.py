@@ -347,3 +347,57 @@ def load_tabs_typed(spark: SparkSession, targets: DataFrame, grid: DataFrame,
 
     replace_each(replace, loadable, parallel_loads)
     return report.select(*REPORT_COLUMNS)
+
+
+# --------------------------------------------------------------------------
+# Column types proposed for the tables that tabs are loaded into
+
+_DIGITS = r"(0|[1-9][0-9]*)"
+
+
+def holding_types(value: Column) -> dict[str, Column]:
+    """For each type, narrowest first, whether it holds the text ``value``.
+
+    Only plain numbers count: no spaces, '+', exponents or needless leading zeros.
+    """
+    whole = F.when(value.rlike(rf"\A-?{_DIGITS}\z"), value.try_cast("bigint"))
+    return {"INT": F.coalesce(whole.between(-(1 << 31), (1 << 31) - 1), F.lit(False)),
+            "BIGINT": whole.isNotNull(),
+            "DECIMAL(12,2)": value.rlike(r"\A-?(0|[1-9][0-9]{0,9})(\.[0-9]{1,2})?\z"),
+            "DOUBLE": value.rlike(rf"\A-?{_DIGITS}(\.[0-9]+)?\z"),
+            "STRING": F.lit(True)}
+
+
+def column_types(verdicts: DataFrame, cells: DataFrame, declared: DataFrame) -> DataFrame:
+    """One row per column of each accepted tab with the narrowest type for its values.
+
+    ``declared`` holds (target_table, position, column_type). ``misfits`` counts the
+    values that the declared type doesn't hold, and is NULL for types other than the
+    five proposed ones. A column without values gets STRING.
+    """
+    filled = cells.where(F.col("value") != "")
+    counts = filled.groupBy("target_table", "pos").agg(F.map_from_arrays(
+        F.array(*(F.lit(t) for t in holding_types(F.col("value")))),
+        F.array(*(F.count_if(~holds) for holds in holding_types(F.col("value")).values())))
+        .alias("misfits_of"))
+    columns = (verdicts.where(F.col("reason").isNull())
+               .select("target_table", F.posexplode("header").alias("pos", "column_name")))
+    known = declared.dropDuplicates(["target_table", "position"]).select(
+        "target_table", (F.col("position") - 1).alias("pos"), F.col("column_type").alias("declared_type"))
+    kind = F.upper("declared_type")
+    fitting = F.map_keys(F.map_filter("misfits_of", lambda _, n: n == 0))
+    none = F.when(kind.isin(*holding_types(F.lit(""))), F.lit(0).cast("long"))
+    return (columns.join(counts, ["target_table", "pos"], "left")
+            .join(known, ["target_table", "pos"], "left")
+            .select("target_table", (F.col("pos") + 1).alias("position"), "column_name",
+                    F.coalesce(F.get(fitting, F.lit(0)), F.lit("STRING")).alias("proposed_type"),
+                    "declared_type",
+                    F.when(F.col("misfits_of").isNull(), none)
+                    .otherwise(F.try_element_at("misfits_of", kind)).alias("misfits")))
+
+
+def sheet_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Types for the tables of all listed tabs, and how their declared types do."""
+    verdicts, kept = tab_verdicts(_targets(spark, data_dir), _grid(spark, data_dir))
+    return column_types(verdicts, loaded_cells_from(verdicts, kept),
+                        read_table(spark, data_dir, "sheet_target_columns"))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import nps as N
+from ..functions.cleaning import clean_channel_label
 from ..operators.loads import rebuild_and_swap
 from ..operators.publish import Workspace
-from .nps import NPS_USER_LEVEL_SQL, nps_user_level
+from ..sources.tables import read_table
+from .nps import NPS_USER_LEVEL_SQL, current_responses, nps_user_level
 from .sessions import _JOINED_SQL, _SUMMARY_SQL, _joined, first_last_touch
 
 
@@ -113,3 +116,42 @@ SELECT COALESCE(s.userid, a.userid) AS userid, first_channel, last_channel, COAL
        first_seen, last_seen, COALESCE(responses, 0) AS responses, last_score, category
 FROM summary s JOIN seen USING (userid) FULL JOIN answers a ON s.userid = a.userid
 """
+
+
+def weighted_nps(joined: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per month: response rate, NPS, and NPS with each channel weighted by its active users.
+
+    Users belong to the clean label of their first channel. Channels whose users
+    answer often weigh no more in ``nps_weighted`` than their share of active users;
+    those without any answer are left out of it, and ``covered`` tells how much is left.
+    Answers of users without a session in that month don't count.
+    """
+    active = (joined.where(F.col("ts").isNotNull())
+              .select("userid", F.trunc("ts", "month").alias("month")).distinct())
+    first = first_last_touch(joined).select("userid", "first_channel")
+    labels = first.select("first_channel").distinct().withColumn(
+        "label", clean_channel_label(F.col("first_channel")))
+    groups = (first.join(labels, first["first_channel"].eqNullSafe(labels["first_channel"]))
+              .select("userid", "label"))
+    answers = (responses.where(F.col("score").isNotNull())
+               .groupBy("userid", F.trunc("created_at", "month").alias("month"))
+               .agg(*N.answered_counts(F.col("score"))))
+    per_group = (active.join(groups, "userid").join(answers, ["userid", "month"], "left")
+                 .groupBy("month", "label")
+                 .agg(F.count(F.lit(1)).alias("users"), F.count("answered").alias("respondents"),
+                      F.sum("answered").alias("answered"),
+                      F.sum(F.col("promoters") - F.col("detractors")).alias("balance")))
+    heard = F.when(F.col("answered") > 0, F.col("users"))
+    users, heard_users = F.sum("users"), F.coalesce(F.sum(heard), F.lit(0))
+    return per_group.groupBy("month").agg(
+        users.alias("active_users"), F.sum("respondents").alias("respondents"),
+        (F.sum("respondents") / users).alias("response_rate"),
+        (F.sum("balance") / F.sum("answered")).alias("nps"),
+        F.try_divide(F.sum(heard * F.col("balance") / F.col("answered")), heard_users)
+        .alias("nps_weighted"),
+        (heard_users / users).alias("covered"))
+
+
+def nps_weighted_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly survey response rate and channel-weighted NPS."""
+    return weighted_nps(_joined(spark, data_dir), current_responses(read_table(spark, data_dir, "nps")))

@@ -49,6 +49,11 @@ def _whole(hashes: Column, length: int) -> Column:
     return _seeds(hashes, tuple(range(length)), length)
 
 
+def _possible(words: Column, length: int) -> Column:
+    """The words among which items of ``length`` are looked up: single ones only if alone."""
+    return words if length > 1 else F.slice(words, 1, F.when(F.size(words) == 1, 1).otherwise(0))
+
+
 def _item_seeds(item: Column, short: list[int]) -> Column:
     """Seeds of an item; one that is too short for the masks is a window itself."""
     seeds = F.when(F.size(item) >= SPAN, _masked(item))
@@ -92,29 +97,35 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -
     in a row do, one of them changed. ``start`` is the word at which the item
     begins by its largest part there (negative if the text starts within it).
     With many changed words this depends on where they are: see MASKS. NULL and empty texts and items match nothing.
-    Rows with equal or NULL doc_id are judged by their own texts. Other columns
-    are kept.
+    Rows with equal or NULL doc_id are judged by their own texts, and so are items
+    with equal or NULL item_id. An item of one word, such as "yes", is found only where
+    it is the whole text. Empty tables give no passages. Other columns are kept, but for
+    an older ``passages``, which is replaced.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item"))
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).distinct()
+    items = items.withColumn("item_key", F.xxhash64("item_id", "item"))
     short = [r[0] for r in items.where(F.size("item").between(1, SPAN - 1))
              .select(F.size("item")).distinct().collect()]
-    seeds = (items.select("item_id", "item", F.explode(_item_seeds(F.col("item"), short)).alias("s"))
-             .select("item_id", "item", F.col("s.at").alias("item_at"), "s.seed"))
+    # hashes travel without the words of their items
+    seeds = (items.select("item_key", F.size("item").alias("length"),
+                          F.explode(_item_seeds(F.col("item"), short)).alias("s"))
+             .select("item_key", "length", F.col("s.at").alias("item_at"), "s.seed"))
     if seeds.count() <= BROADCAST_HASHES:
         seeds = F.broadcast(seeds)
     windows = docs.select("doc_id", F.explode(let(word_hashes(F.col("text")), lambda words: F.concat(
-        _masked(words), *(_whole(words, length) for length in short)))).alias("w"))
+        _masked(words), *(_whole(_possible(words, length), length) for length in short)))).alias("w"))
     found = (windows.select("doc_id", "w.at", "w.seed")
              .join(seeds, "seed")
-             .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start"))
-             .agg(F.first("item").alias("item")))
+             .select("doc_id", "item_key", "length", (F.col("at") - F.col("item_at")).alias("start"))
+             .distinct())
     # offsets are gathered in regions of an item's length; each sees those of both neighbours
-    own = F.floor(F.col("start") / F.size("item"))
+    own = F.floor(F.col("start") / F.col("length"))
     found = (found.select("*", own.alias("own"), F.explode(F.array(own - 1, own, own + 1)).alias("region"))
-             .groupBy("doc_id", "item_id", "region")
-             .agg(F.first("item").alias("item"), F.collect_list("start").alias("nearby"),
+             .groupBy("doc_id", "item_key", "region")
+             .agg(F.collect_list("start").alias("nearby"),
                   F.collect_list(F.when(F.col("own") == F.col("region"), F.col("start"))).alias("starts"))
              .where(F.size("starts") > 0)
+             .join(items, "item_key")
              .groupBy(F.col("doc_id").alias("_doc"))
              .agg(F.collect_list(F.struct("item_id", "item", "starts", "nearby")).alias("_candidates")))
 
@@ -131,14 +142,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -
         lambda p: p.dropFields("part")))
     none = F.array().cast("array<struct<item_id:bigint,start:int,matched:int,item_words:int>>")
     return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
-            .select(*docs.columns, F.when(F.col("_candidates").isNotNull(), verified)
+            .select(*(docs[c] for c in docs.columns if c != "passages"), F.when(F.col("_candidates").isNotNull(), verified)
                     .otherwise(none).alias("passages")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without a benchmark passage, columns unchanged."""
-    return (find_passages(docs, benchmark).where(F.size("passages") == 0)
-            .select(*docs.columns))
+    own = docs.withColumnRenamed("passages", "_own_passages")
+    return (find_passages(own, benchmark).where(F.size("passages") == 0).drop("passages")
+            .withColumnRenamed("_own_passages", "passages"))
 
 
 def leaked_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -94,3 +94,17 @@ def test_stated_share_is_always_found():
     for length in range(SPAN, 120):
         share = 1 if length == SPAN else .92 if length < 20 else .82
         assert length - fewest_changes(length) < share * length
+
+
+def test_single_words_repeated_items_and_taken_column_names(spark):
+    # made-up texts; the last two items share an id
+    docs = spark.createDataFrame(
+        [(1, "Yes!", 5), (2, "yes, that is what it was", 6), (3, "we saw red fish swim past", 7), (4, "blue birds fly far", 8)],
+        "doc_id long, text string, passages int")
+    items = spark.createDataFrame([(1, "yes"), (2, "red fish swim"), (2, "blue birds fly")],
+                                  "item_id long, text string")
+    found = {r["doc_id"]: [p["item_id"] for p in r["passages"]] for r in find_passages(docs, items).collect()}
+    assert found == {1: [1], 2: [], 3: [2], 4: [2]}
+    clean = remove_contaminated(docs, items)
+    assert clean.columns == docs.columns
+    assert [tuple(r) for r in clean.collect()] == [(2, "yes, that is what it was", 6)]

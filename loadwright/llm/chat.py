@@ -46,15 +46,24 @@ class Template:
             raise ValueError("begin and end must start with the two control characters")
 
 
+def _control_pair(template: Template) -> tuple[str, str]:
+    """Patterns of the first control character and of what makes it a pair.
+
+    If both are alike, one at the end of a text would pair up with the mark behind it.
+    """
+    first, second = map(re.escape, template.control)
+    return first, rf"(?={second}|\z)" if first == second else rf"(?={second})"
+
+
 def escape(text: Column, template: Template) -> Column:
     """Put one more backslash between control characters, however many there are."""
-    first, second = map(re.escape, template.control)
-    return F.regexp_replace(text, rf"({first}\\*)({second})", r"$1\\$2")
+    first, following = _control_pair(template)
+    return F.regexp_replace(text, rf"({first}\\*){following}", r"$1\\")
 
 
 def unescape(text: Column, template: Template) -> Column:
-    first, second = map(re.escape, template.control)
-    return F.regexp_replace(text, rf"({first}\\*)\\({second})", "$1$2")
+    first, following = _control_pair(template)
+    return F.regexp_replace(text, rf"({first}\\*)\\{following}", "$1")
 
 
 def _segments(turn: Column, template: Template) -> Column:

@@ -69,3 +69,12 @@ def test_other_template(spark):
     rows = [(1, 0, "user", "see [[end]] [[turn x: y", None)]
     row = format_digests(spark.createDataFrame(rows, TURNS), template).first()
     assert row["n_turns"] == 1 and row["loss_sha256"] == sha(rows[0][3])
+
+
+def test_marks_of_two_equal_characters(spark):
+    template = Template("[[turn ", ": ", "[[end]]", "[[", ("user",))
+    # made-up texts full of control characters
+    texts = ["[[[turn x: y", "[", "[[", "a[\\", "[\\[[\\\\[", "\\[[[[end]][", ""]
+    rows = [(i, 0, "user", text, None) for i, text in enumerate(texts)]
+    got = {r["conv_id"]: r for r in format_digests(spark.createDataFrame(rows, TURNS), template).collect()}
+    assert [(got[i]["n_turns"], got[i]["loss_sha256"]) for i in range(len(texts))] == [(1, sha(t)) for t in texts]

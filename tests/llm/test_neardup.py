@@ -1,8 +1,12 @@
 import random
 import re
+import tracemalloc
+
+import numpy as np
 
 from loadwright.llm.components import components
-from loadwright.llm.neardup import group_documents, keep_one_of_each, near_duplicates
+from loadwright.llm.neardup import (group_documents, keep_one_of_each, near_duplicates,
+                                    similar_sets)
 
 
 def shingle_set(text):
@@ -85,3 +89,17 @@ def test_components_of_chains_and_stars(spark):
     got = {r["node"]: r["component"] for r in
            components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(51)}, **{100 + i: 100 for i in range(40)}, 300: 300}
+
+
+def test_large_groups_are_compared_in_little_memory():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.choice(60, rng.integers(1, 60), replace=False)) for _ in range(1500)]
+    ends = np.cumsum([0, *map(len, sets)])
+    tracemalloc.start()
+    similar = similar_sets(ends, np.concatenate(sets).astype(np.uint64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(sets) ** 2
+    own = [set(x.tolist()) for x in sets]
+    for i in range(0, len(own), 50):
+        assert similar[i].tolist() == [100 * len(own[i] & x) >= 75 * len(own[i] | x) for x in own]

@@ -18,6 +18,7 @@ end in '%' reach Python, for the shortest round-trip decimal text.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
@@ -28,8 +29,8 @@ from pyspark.sql import types as T
 from ..functions.cleaning import is_bad_percent, percent_to_fraction, strip_currency
 from ..operators.loads import full_refresh
 from ..operators.numbering import number_within_groups
-from ..operators.publish import Workspace
-from ..session import checkpoint_root, work_path
+from ..operators.publish import Workspace, table_exists
+from ..session import checkpoint_root, unique_suffix, work_path
 from ..sources.tables import read_table
 
 
@@ -226,6 +227,60 @@ def replace_each(replace: Callable[[Row], None], targets: list[Row], parallel_lo
     return [row.target_table for row in targets]
 
 
+#: How staged files are read. Fields are never left empty: an empty text is quoted,
+#: and NULL has a mark of its own, so that a line of one field is not taken for blank.
+NULL_MARK = "\u0000"
+STAGED_CSV = {"header": "true", "multiLine": "true", "escape": '"', "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+              "nullValue": NULL_MARK, "emptyValue": ""}
+#: Types whose text a CSV table reads back as the same value.
+CSV_TYPES = r"STRING|TINYINT|SMALLINT|INT|BIGINT|DOUBLE|DECIMAL\([0-9, ]+\)|BOOLEAN"
+
+
+def stage_tabs(verdicts: DataFrame, cells: DataFrame, schema: str) -> dict[str, str]:
+    """Stage the tabs in ``verdicts`` as CSV, all in one write; returns each target's folder.
+
+    Every load has folders of its own, since tables may read from them.
+    """
+    spark = cells.sparkSession
+    root = work_path(spark, "staged", f"{schema}-loads-{unique_suffix()}")
+    field = F.when(F.col("value") == "", '""').when(F.col("value").isNull(), NULL_MARK).otherwise(
+        csv_field(F.col("value")))
+    width = verdicts.select("target_table", F.size("header").alias("width"), csv_line(
+        F.col("header")).alias("line"))
+    rows = (cells.select("target_table", F.col("row_no").alias("line_no"), F.struct("pos", field.alias("text"))
+                         .alias("field"))
+            .groupBy("target_table", "line_no").agg(F.array_sort(F.collect_list("field")).alias("f"))
+            .join(width.select("target_table", "width"), "target_table")
+            .select("target_table", "line_no", F.array_join(F.concat(
+                F.col("f.text"), F.array_repeat(F.lit('""'), F.greatest(
+                    F.col("width") - F.size("f"), F.lit(0)))), ",").alias("line")))
+    first = width.select("target_table", F.lit(-1).cast("long").alias("line_no"), "line")
+    stage_csv_lines(first.unionByName(rows), root, schema)
+    # folder names escape what a path can't hold, so they are looked up
+    staged = spark.read.format("binaryFile").load(root).select("key", "path").collect()
+    return {r.key.removeprefix(f"{schema}-"): r.path.rpartition("/")[0] for r in staged}
+
+
+def replace_from_stage(spark: SparkSession, folder: str, fields: list[T.StructField],
+                       target: str) -> None:
+    """Replace ``target`` as a whole by the rows staged in ``folder``.
+
+    A new table is only registered over its folder, which takes no Spark job. A
+    table that exists keeps its column names and types and gets the rows written.
+    """
+    plain = all(re.fullmatch(CSV_TYPES, f.dataType.simpleString().upper()) for f in fields)
+    if plain and not table_exists(spark, target):
+        spark.catalog.createTable(target, path=folder, source="csv", schema=T.StructType(fields),
+                                  **STAGED_CSV)
+        return
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in fields])
+    staged = spark.read.schema(texts).options(**STAGED_CSV).csv(folder)
+    full_refresh(spark, staged.select(*(
+        F.col(quoted_column(f.name)).cast(f.dataType).alias(f.name, metadata=f.metadata)
+        for f in fields)), target)
+
+
 def load_tabs(spark: SparkSession, targets: DataFrame, grid: DataFrame,
               workspace: Workspace, schema: str = "sheets",
               parallel_loads: int = 8) -> tuple[list[str], DataFrame]:
@@ -233,32 +288,18 @@ def load_tabs(spark: SparkSession, targets: DataFrame, grid: DataFrame,
     target table from its staged object. Rejected tabs leave their targets
     unchanged and do not stop the others.
 
-    Returns the tables replaced and the loaded cells. The per-target
-    replacements are independent Spark jobs submitted concurrently.
+    Returns the tables replaced and the loaded cells. All tabs are staged by one
+    write; new tables take a catalog command each.
     """
     verdicts, kept = tab_verdicts(targets, grid, materialize=True)
+    verdicts = verdicts.checkpoint(eager=True)
     cells = loaded_cells_from(verdicts, kept).checkpoint(eager=True)
-    root = work_path(spark, "staged", f"{schema}-loads")
-    # the reader skips an empty line, but a row of one empty cell is a row
-    lines = csv_lines_from(verdicts, cells).withColumn(
-        "line", F.when(F.col("line") == "", '""').otherwise(F.col("line")))
-    stage_csv_lines(lines, root, schema)
+    staged_at = stage_tabs(verdicts.where(F.col("reason").isNull()), cells, schema)
     accepted = verdicts.where(F.col("reason").isNull()).select("target_table", "header").collect()
-    # folder names escape what a path can't hold, so they are looked up
-    staged_at = {r.key: r.path for r in
-                 spark.read.format("binaryFile").load(root).select("key", "path").collect()}
 
     def replace(row: Row) -> None:
-        fields = column_fields(row.header)
-        staged = (spark.read.schema(T.StructType(fields)).option("header", True)
-                  .option("multiLine", True)
-                  .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False).option("nullValue", "\u0000")
-                  .option("emptyValue", "")
-                  .csv(staged_at[f"{schema}-{row.target_table}"]))
-        named = staged.select(*(F.coalesce(F.col(quoted_column(f.name)), F.lit(""))
-                                .alias(f.name, metadata=f.metadata) for f in fields))
-        full_refresh(spark, named, workspace.table(row.target_table))
+        replace_from_stage(spark, staged_at[row.target_table], column_fields(row.header),
+                           workspace.table(row.target_table))
 
     return replace_each(replace, accepted, parallel_loads), cells
 

@@ -197,3 +197,26 @@ def test_typed_load_takes_any_declared_type(spark):
     assert SH.load_tabs_typed(spark, targets, grid, declared, ws).first().status == "loaded"
     row = spark.table(ws.table("prices")).first()
     assert row.item == "" and str(row.price) == "3.50"
+
+
+def jobs_for_tabs(spark, load, count):
+    """Spark jobs that ``load`` starts for ``count`` tabs of two rows."""
+    grid = spark.createDataFrame([("s", f"t{i}", i, row, cells) for i in range(count) for row, cells in
+                                  enumerate((["item", "n"], ["bolt", str(i)], ["nut"]), 1)], GRID)
+    targets = spark.createDataFrame([("s", f"t{i}", f"t{i}", 1, 0, 0) for i in range(count)], TARGETS)
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup(None), default=0)
+    load(targets, grid)
+    return max(tracker.getJobIdsForGroup(None)) - before
+
+
+def test_jobs_do_not_grow_with_the_tabs(spark):
+    ws = Workspace(spark)
+    few = jobs_for_tabs(spark, lambda *tables: SH.load_tabs(spark, *tables, Workspace(spark)), 2)
+    many = jobs_for_tabs(spark, lambda *tables: SH.load_tabs(spark, *tables, ws), 24)
+    assert many <= few + 5
+    want = [("bolt", "23"), ("nut", "")]
+    assert sorted(map(tuple, spark.table(ws.table("t23")).collect())) == want
+    # tables that exist are replaced as well
+    jobs_for_tabs(spark, lambda *tables: SH.load_tabs(spark, *tables, ws), 2)
+    assert sorted(map(tuple, spark.table(ws.table("t1")).collect())) == [("bolt", "1"), ("nut", "")]

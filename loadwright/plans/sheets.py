@@ -367,24 +367,31 @@ def load_tabs_typed(spark: SparkSession, targets: DataFrame, grid: DataFrame,
     target keeps its rows; the others are replaced. Returns the load report.
     """
     verdicts, kept = tab_verdicts(targets, grid, materialize=True)
+    verdicts = verdicts.checkpoint(eager=True)
     typed = typed_cells(loaded_cells_from(verdicts, kept), declared).checkpoint(eager=True)
     report = typed_load_report(verdicts, typed).checkpoint(eager=True)
     # one row per loaded target, with the declared type of each of its columns
     types = typed.groupBy("target_table").agg(F.map_from_entries(F.collect_set(
         F.struct("column_name", "data_type"))).alias("types"))
-    loadable = (report.where(F.col("status") == "loaded").select("target_table")
-                .join(verdicts.select("target_table", "header"), "target_table")
-                .join(types, "target_table", "left").collect())
+    loaded = (report.where(F.col("status") == "loaded").select("target_table")
+              .join(verdicts.select("target_table", "header"), "target_table"))
+    loadable = loaded.join(types, "target_table", "left").collect()
+    kinds = {kind for row in loadable for kind in (row.types or {}).values()} | {"STRING"}
+    parsed = {kind: T.StructType.fromDDL(f"c {kind}")[0].dataType for kind in kinds}
+    # numbers are staged as Spark writes them, which every reader of numbers takes
+    text = F.col("value")
+    for kind in kinds - {"STRING"}:
+        value = F.when(F.col("value") != "", F.col("value"))
+        if re.fullmatch(CSV_TYPES, kind):
+            value = value.try_cast(kind).cast("string")
+        text = F.when(F.col("data_type") == kind, value).otherwise(text)
+    staged_at = stage_tabs(loaded, typed.select("target_table", "row_no", "pos", text.alias("value")), "typed")
 
     def replace(row: Row) -> None:
-        mine = typed.where(F.col("target_table") == row.target_table)
-        wide = mine.groupBy("row_no").pivot("pos", list(range(len(row.header)))).agg(F.first("value"))
-        columns = []
-        for at, field in enumerate(column_fields(row.header)):
-            kind, value = (row.types or {}).get(row.header[at], "STRING"), F.col(f"`{at}`")
-            typed_value = value if kind == "STRING" else F.when(value != "", value).cast(kind)
-            columns.append(typed_value.alias(field.name, metadata=field.metadata))
-        full_refresh(spark, wide.select(*columns), workspace.table(row.target_table))
+        fields = [T.StructField(field.name, parsed[(row.types or {}).get(name, "STRING")],
+                                metadata=field.metadata)
+                  for name, field in zip(row.header, column_fields(row.header))]
+        replace_from_stage(spark, staged_at[row.target_table], fields, workspace.table(row.target_table))
 
     replace_each(replace, loadable, parallel_loads)
     return report.select(*REPORT_COLUMNS)

@@ -220,3 +220,34 @@ def test_jobs_do_not_grow_with_the_tabs(spark):
     # tables that exist are replaced as well
     jobs_for_tabs(spark, lambda *tables: SH.load_tabs(spark, *tables, ws), 2)
     assert sorted(map(tuple, spark.table(ws.table("t1")).collect())) == [("bolt", "1"), ("nut", "")]
+
+
+def test_typed_loads_take_no_jobs_for_each_tab(spark):
+    declared = spark.createDataFrame([(f"t{i}", "n", "INT") for i in range(24)],
+                                     "target_table string, column_name string, data_type string")
+    ws = Workspace(spark)
+    few = jobs_for_tabs(spark, lambda *tables: SH.load_tabs_typed(
+        spark, *tables, declared, Workspace(spark)), 2)
+    many = jobs_for_tabs(spark, lambda *tables: SH.load_tabs_typed(spark, *tables, declared, ws), 24)
+    assert many <= few + 5
+    assert {tuple(r) for r in spark.table(ws.table("t23")).collect()} >= {("bolt", 23)}
+
+
+def test_typed_tables_hold_the_cast_values(spark):
+    values = {"DOUBLE": [" 1e3 ", "-Infinity", "0.1", ""], "DECIMAL(12,2)": ["7", "0.5", "-3.25", ""],
+              "BOOLEAN": ["yes", "F", "true", ""], "TIMESTAMP": ["2024-01-02", "2024-01-02 03:04:05", "", ""],
+              "STRING": ["", "a,\"b\"", "x\ny", " "]}
+    grid = spark.createDataFrame([("s", kind, 0, row, [text]) for kind, column in values.items()
+                                  for row, text in enumerate(["v", *column], 1)], GRID)
+    targets = spark.createDataFrame([("s", kind, kind, 1, 0, 0) for kind in values], TARGETS)
+    declared = spark.createDataFrame([(kind, "v", kind) for kind in values],
+                                     "target_table string, column_name string, data_type string")
+    ws = Workspace(spark)
+    for _ in range(2):  # into new tables, then into those that exist
+        SH.load_tabs_typed(spark, targets, grid, declared, ws)
+        for kind, column in values.items():
+            table = spark.table(ws.table(kind))
+            want = spark.createDataFrame([(x if x or kind == "STRING" else None,) for x in column],
+                                         "v string").selectExpr(f"CAST(v AS {kind}) v")
+            assert table.dtypes == want.dtypes
+            assert_bags_equal([tuple(r) for r in table.collect()], [tuple(r) for r in want.collect()])

@@ -54,3 +54,10 @@ def assert_matches_sql(df, sql: str, data_dir: str, label: str = ""):
     want = duck(data_dir).execute(sql).fetchall()
     got = [tuple(r) for r in df.collect()]
     assert_bags_equal(got, want, label)
+
+
+def shuffled_bytes(spark):
+    """Size of the shuffle files that the session holds."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(i).length() for i in range(files.size())
+               if files.apply(i).getName().startswith("shuffle_"))

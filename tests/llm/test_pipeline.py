@@ -1,10 +1,12 @@
 import os
+import time
 from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tests.helpers import shuffled_bytes
 
 
 def test_stages_keep_columns_and_only_drop(spark, sf001):
@@ -54,3 +56,17 @@ def test_finished_stages_are_removed(spark, sf0001, monkeypatch):
     folder = left.inputFiles()[0].removeprefix("file:").removeprefix("//").rsplit("/", 2)[0]
     assert [path[-1] for path in removed] == ["a", "b"]
     assert os.listdir(folder) == ["c"] and left.count() > 0
+
+
+def test_finished_stages_leave_no_shuffled_texts(spark, sf0001, monkeypatch):
+    def shuffled(spark, docs, sf_dir):
+        return docs.repartition(4, "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", shuffled), ("two", shuffled)])
+    before = shuffled_bytes(spark)
+    assert corpus_pipeline.run(spark, sf0001).count() > 0
+    for _ in range(50):  # files are removed in the background
+        if shuffled_bytes(spark) - before < 20_000:
+            break
+        time.sleep(0.1)
+    assert shuffled_bytes(spark) - before < 20_000
